@@ -32,12 +32,12 @@ def usage_ratios(df: DataFrame) -> DataFrame:
                           r2(ratio(F.col("total_interactions"), F.col("total_ts") / 60.0))))
 
 
-def sessions_by_tag(sessions: DataFrame, session_events: DataFrame, registry: DataFrame) -> DataFrame:
-    """Each kept session once per registered active tag of its events, plus
-    ``all``, with ``day`` the +05:30 date of the session end."""
+def sessions_by_tag(sessions: DataFrame, registry: DataFrame) -> DataFrame:
+    """Each session once per registered active tag of its events (its
+    ``tags`` column), plus ``all``, with ``day`` the +05:30 date of the
+    session end."""
     ids = sessions.select("session_id")
-    ev = session_events.join(ids, "session_id", "left_semi")
-    tags = with_all_tag(ids, "session_id", valid_tag_rows(ev, "session_id", registry))
+    tags = with_all_tag(ids, "session_id", valid_tag_rows(sessions, "session_id", registry))
     return sessions.join(tags, "session_id").withColumn("day", local_day(F.col("session_end")))
 
 

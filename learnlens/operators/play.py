@@ -36,28 +36,30 @@ def play_sessions(session_events: DataFrame, idle_ms: int = IDLE_MS,
     """One row per play session with time spent of at least ``min_time_spent``.
 
     Besides the summary measures it keeps the first event's did, app id and
-    cdata, which the device and usage products need.
+    cdata and the session's distinct tag lists, which the device and usage
+    products need.  Attempts (most ASSESS events on one item) come from a
+    two-level aggregation over the same rows, so the events are read once.
     """
     ev = session_events.withColumn("_active", active_gap_ms(idle_ms))
+    assess = F.col("eid") == "ASSESS"
+    ev = ev.withColumn("_item", F.when(assess, F.coalesce(F.col("edata.item.id"), F.lit("\u0000"))))
     order = F.struct("ets_ms", "mid")
-    s = ev.groupBy("session_id").agg(
-        F.first("channel", ignorenulls=True).alias("channel"),
-        F.first("uid", ignorenulls=True).alias("uid"),
-        F.first("sid", ignorenulls=True).alias("sid"),
-        F.first("ver", ignorenulls=True).alias("ver"),
-        F.min_by("object_id", order).alias("content_id"),
-        F.min_by("did", order).alias("did"),
-        F.min_by("app_id", order).alias("app_id"),
-        F.min_by("cdata", order).alias("first_cdata"),
-        F.min("ets_ms").alias("session_start"),
-        F.max("ets_ms").alias("session_end"),
+    first = F.struct("channel", "uid", "sid", "ver", F.col("object_id").alias("content_id"), "did", "app_id",
+                     F.col("cdata").alias("first_cdata"))
+    part = ev.groupBy("session_id", "_item").agg(
+        F.min_by(first, order).alias("_first"), F.min(order).alias("_order"),
+        F.min("ets_ms").alias("_start"), F.max("ets_ms").alias("_end"),
         F.sum("_active").alias("_active_ms"),
-        F.count_if(F.col("eid") == "INTERACT").alias("interact_count"),
-    )
-    attempts = (ev.where(F.col("eid") == "ASSESS")
-                .groupBy("session_id", F.col("edata.item.id").alias("_item")).count()
-                .groupBy("session_id").agg(F.max("count").alias("_att")))
-    s = s.join(attempts, "session_id", "left")
+        F.count_if(F.col("eid") == "INTERACT").alias("_ic"),
+        F.count_if(assess).alias("_na"),
+        F.collect_set("tags").alias("_tags"))
+    s = part.groupBy("session_id").agg(
+        F.min_by("_first", "_order").alias("_f"),
+        F.min("_start").alias("session_start"), F.max("_end").alias("session_end"),
+        F.sum("_active_ms").alias("_active_ms"), F.sum("_ic").alias("interact_count"),
+        F.max(F.when(F.col("_item").isNotNull(), F.col("_na"))).alias("_att"),
+        F.array_distinct(F.flatten(F.collect_list(F.flatten("_tags")))).alias("tags"))
+    s = s.select("session_id", "_f.*", "session_start", "session_end", "_active_ms", "interact_count", "_att", "tags")
     ts = r2(F.col("_active_ms") / 1000.0)
     s = (s.withColumn("time_spent", ts)
           .withColumn("time_diff", (F.col("session_end") - F.col("session_start")) / 1000.0)

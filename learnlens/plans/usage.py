@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from learnlens.operators import cubes, launch, play
+from learnlens.runtime import materialize
 from learnlens.operators.tags import registered_tag_filter
 from learnlens.sources.tables import load_telemetry, read_table, unique_events
 
@@ -19,7 +20,7 @@ def events(spark: SparkSession, base: str) -> DataFrame:
 
 def _play(spark: SparkSession, base: str):
     se = play.play_session_events(events(spark, base))
-    return se, play.play_sessions(se)
+    return se, materialize(play.play_sessions(se))
 
 
 def play_session_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -27,13 +28,13 @@ def play_session_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def content_usage(spark: SparkSession, base: str) -> DataFrame:
-    se, s = _play(spark, base)
-    return cubes.content_usage(cubes.sessions_by_tag(s, se, read_table(spark, base, "registered_tags")))
+    _, s = _play(spark, base)
+    return cubes.content_usage(cubes.sessions_by_tag(s, read_table(spark, base, "registered_tags")))
 
 
 def usage_summary(spark: SparkSession, base: str) -> DataFrame:
-    se, s = _play(spark, base)
-    return cubes.usage_summary(cubes.sessions_by_tag(s, se, read_table(spark, base, "registered_tags")))
+    _, s = _play(spark, base)
+    return cubes.usage_summary(cubes.sessions_by_tag(s, read_table(spark, base, "registered_tags")))
 
 
 def learner_activity(spark: SparkSession, base: str) -> DataFrame:
@@ -89,7 +90,7 @@ def registered_tag_filter_job(spark: SparkSession, base: str) -> DataFrame:
 
 def _launch(spark: SparkSession, base: str):
     se = launch.launch_session_events(events(spark, base))
-    return se, launch.launch_sessions(se)
+    return se, materialize(launch.launch_sessions(se))
 
 
 def launch_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -97,8 +98,8 @@ def launch_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def launch_usage(spark: SparkSession, base: str) -> DataFrame:
-    se, s = _launch(spark, base)
-    return launch.launch_usage(se, s, read_table(spark, base, "registered_tags"))
+    _, s = _launch(spark, base)
+    return launch.launch_usage(s, read_table(spark, base, "registered_tags"))
 
 
 def app_screen_visits(spark: SparkSession, base: str) -> DataFrame:

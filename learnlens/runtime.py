@@ -37,3 +37,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
         spark.conf.set("spark.checkpoint.dir", d)
     spark.sparkContext.setCheckpointDir(d)
     return d
+
+
+def materialize(df):
+    """Cut lineage: write ``df`` once to the checkpoint folder and read it
+    back, so a product used by several branches is computed once."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
