@@ -105,15 +105,18 @@ def doc_vectors(tokens: DataFrame, size: int = 50, window: int = 8, seed: int =
     return model.transform(docs).select("content_id", vector_to_array("v").alias("vector"))
 
 
-# A JSON string literal that is a value (not followed by a colon, so not a key).
-JSON_STRING_VALUE = r'"((?:[^"\\]|\\.)*)"(?!\s*:)'
+# A JSON string literal with the colon that follows it when it is a key.
+# Matching every literal left to right keeps quotes paired.
+JSON_STRING_TOKEN = r'"(?:[^"\\]|\\.)*"\s*:?'
 
 
 def concept_mentions(items: DataFrame, nodes: DataFrame) -> DataFrame:
     """Known concept ids among the string values of item bodies that parse."""
     valid = F.json_object_keys(F.col("body")).isNotNull()
-    vals = items.where(valid).select(
+    tokens = items.where(valid).select(
         F.col("identifier").alias("item_id"),
-        F.explode(F.regexp_extract_all(F.col("body"), F.lit(JSON_STRING_VALUE), F.lit(1))).alias("concept_id"))
+        F.explode(F.regexp_extract_all(F.col("body"), F.lit(JSON_STRING_TOKEN), F.lit(0))).alias("tok"))
+    vals = (tokens.where(~F.col("tok").endswith(":"))
+            .select("item_id", F.regexp_extract(F.trim(F.col("tok")), r'^"(.*)"$', 1).alias("concept_id")))
     concepts = nodes.where(F.col("node_type") == "Concept").select(F.col("node_id").alias("concept_id"))
     return vals.join(concepts, "concept_id", "left_semi").select("item_id", "concept_id").distinct()
