@@ -240,3 +240,19 @@ def content_snapshot(content: DataFrame, editor_events: DataFrame, as_of: str =
     return g.select(F.when(F.col("_ga") == 1, F.lit(ALL)).otherwise(F.col("author")).alias("author"),
                     F.when(F.col("_gp") == 1, F.lit(ALL)).otherwise(F.col("partner")).alias("partner"),
                     "total", "live", "review", "authors", "active_authors")
+
+
+# Language counts of countable content in plain SQL (DuckDB dialect), for
+# checking content_language_counts.
+CONTENT_LANGUAGE_COUNTS_SQL = """
+WITH c AS (
+  SELECT identifier, status,
+         unnest(list_distinct(list_filter(list_transform(coalesce(language, []), lambda x: lower(trim(x))),
+                                          lambda x: x IS NOT NULL AND x <> ''))) AS language
+  FROM content
+  WHERE content_type IN ('Story', 'Game', 'Collection', 'Worksheet') AND status IN ('Draft', 'Review', 'Live')
+)
+SELECT language, count(DISTINCT identifier) AS countable,
+       count(DISTINCT identifier) FILTER (WHERE status = 'Live') AS live
+FROM c GROUP BY language
+"""

@@ -165,3 +165,15 @@ def platform_kpis(events: DataFrame) -> DataFrame:
         F.count_if(qr_scan() & (F.col("edata.size") > 0)).alias("qr_success"),
         F.count_if(draft).alias("drafts_created"),
     )
+
+
+# Daily audit counts in plain SQL (DuckDB dialect), for checking
+# lifecycle_audit_counts; the day is the +05:30 date of the event time.
+LIFECYCLE_AUDIT_COUNTS_SQL = """
+WITH ev AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY mid ORDER BY coalesce(try_strptime(sync_time, '%Y-%m-%dT%H:%M:%S.%g%z'), try_strptime(sync_time, '%Y-%m-%dT%H:%M:%S%z'), try_strptime(left(sync_time, 19) || '+0000', '%Y-%m-%dT%H:%M:%S%z')) ASC NULLS LAST, CASE WHEN ets > 0 THEN trunc(ets) END ASC NULLS LAST, eid) AS rn FROM telemetry) WHERE rn = 1
+)
+SELECT CAST(epoch_ms(CAST(trunc(ets) AS BIGINT) + 19800000) AS DATE) AS day, context.channel AS channel,
+       object.type AS object_type, edata.state AS state, edata.subtype AS subtype, count(*) AS count
+FROM ev WHERE eid = 'AUDIT' GROUP BY ALL
+"""

@@ -90,3 +90,22 @@ def job_count_reconciliation(log: DataFrame, deps: DataFrame) -> DataFrame:
 
 def dependency_table(spark: SparkSession, pairs=DEFAULT_JOB_DEPENDENCIES) -> DataFrame:
     return spark.createDataFrame(pairs, "job string, upstream string")
+
+
+# The same summary in plain SQL (DuckDB dialect), for checking api_usage.
+API_USAGE_SQL = """
+WITH r AS (
+  SELECT CASE WHEN rid IS NULL OR trim(rid) = '' THEN 'UNKNOWN' ELSE rid END AS rid, path, method, duration_ms
+  FROM api_access_log
+), pm AS (SELECT rid, path, method, count(*) AS n FROM r GROUP BY ALL),
+top AS (
+  SELECT rid, path, method FROM (
+    SELECT *, row_number() OVER (PARTITION BY rid ORDER BY n DESC, path ASC NULLS FIRST, method ASC NULLS FIRST) AS k
+    FROM pm) WHERE k = 1
+), agg AS (
+  SELECT rid, count(*) AS count, min(duration_ms) AS min_ms, max(duration_ms) AS max_ms,
+         round(avg(duration_ms), 2) AS mean_ms
+  FROM r GROUP BY rid
+)
+SELECT agg.rid, top.path, top.method, count, min_ms, max_ms, mean_ms FROM agg JOIN top USING (rid)
+"""

@@ -1,6 +1,6 @@
 -- Play sessions per (channel, uid, sid, ver) by plain key windows, in DuckDB.
 WITH ev AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY mid ORDER BY sync_time) AS rn FROM telemetry) WHERE rn = 1
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY mid ORDER BY coalesce(try_strptime(sync_time, '%Y-%m-%dT%H:%M:%S.%g%z'), try_strptime(sync_time, '%Y-%m-%dT%H:%M:%S%z'), try_strptime(left(sync_time, 19) || '+0000', '%Y-%m-%dT%H:%M:%S%z')) ASC NULLS LAST, CASE WHEN ets > 0 THEN trunc(ets) END ASC NULLS LAST, eid) AS rn FROM telemetry) WHERE rn = 1
 ), c AS (
   SELECT mid, eid, CAST(ets AS BIGINT) AS ets_ms, context.channel AS channel, actor.id AS uid,
          context.sid AS sid, ver, object.id AS object_id, edata.type AS etype, edata.item.id AS item_id

@@ -65,8 +65,14 @@ def load_telemetry(spark: SparkSession, base: str) -> DataFrame:
 
 
 def unique_events(events: DataFrame) -> DataFrame:
-    """Repeated message ids count once (copies are the same event)."""
-    return events.dropDuplicates(["mid"])
+    """Repeated message ids count once: the copy with the earliest sync time
+    (null last) is kept, ties broken by event time and event id, so the
+    choice does not depend on row order."""
+    others = [c for c in events.columns if c != "mid"]
+    order = F.struct(F.col("sync_ms").isNull(), F.col("sync_ms"), F.col("ets_ms").isNull(), F.col("ets_ms"),
+                     F.col("eid"))
+    keep = events.groupBy("mid").agg(F.min_by(F.struct(*others), order).alias("_e"))
+    return keep.select("mid", *[F.col(f"_e.{c}").alias(c) for c in others])
 
 
 def valid_time(events: DataFrame) -> DataFrame:
