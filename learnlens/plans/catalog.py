@@ -125,3 +125,13 @@ def lda_vectors(spark: SparkSession, base: str) -> DataFrame:
 
 def doc_vectors(spark: SparkSession, base: str) -> DataFrame:
     return text.doc_vectors(tokenize_corpus(spark, base))
+
+
+def content_similarity(spark: SparkSession, base: str) -> DataFrame:
+    from learnlens.operators import affinity
+    return affinity.content_similarity(candidate_pairs(spark, base), lsa_vectors(spark, base), tokenize_corpus(spark, base))
+
+
+def creation_recommendations(spark: SparkSession, base: str) -> DataFrame:
+    from learnlens.operators import affinity
+    return affinity.creation_recommendations(author_affinity(spark, base), _t(spark, base, "content"))

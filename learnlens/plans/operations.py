@@ -80,3 +80,15 @@ def extract_fields(spark: SparkSession, base: str) -> DataFrame:
 
 def dedup_events(spark: SparkSession, base: str) -> DataFrame:
     return filters.dedup_events(read_table(spark, base, "telemetry"))
+
+
+def learner_edges(spark: SparkSession, base: str) -> DataFrame:
+    from learnlens.operators import affinity
+    from learnlens.plans import usage
+    return affinity.learner_edges(usage.learner_content_activity(spark, base), learner_proficiency(spark, base))
+
+
+def learner_grade_coverage(spark: SparkSession, base: str) -> DataFrame:
+    from learnlens.operators import affinity
+    from learnlens.plans import usage
+    return affinity.learner_grade_coverage(usage.learner_content_activity(spark, base), read_table(spark, base, "content"))
