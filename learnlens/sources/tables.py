@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from learnlens.functions.time import event_ms, parse_iso_ms
@@ -68,11 +68,11 @@ def unique_events(events: DataFrame) -> DataFrame:
     """Repeated message ids count once: the copy with the earliest sync time
     (null last) is kept, ties broken by event time and event id, so the
     choice does not depend on row order."""
-    others = [c for c in events.columns if c != "mid"]
-    order = F.struct(F.col("sync_ms").isNull(), F.col("sync_ms"), F.col("ets_ms").isNull(), F.col("ets_ms"),
-                     F.col("eid"))
-    keep = events.groupBy("mid").agg(F.min_by(F.struct(*others), order).alias("_e"))
-    return keep.select("mid", *[F.col(f"_e.{c}").alias(c) for c in others])
+    w = Window.partitionBy("mid").orderBy(F.col("sync_ms").asc_nulls_last(), F.col("ets_ms").asc_nulls_last(),
+                                          F.col("eid").asc_nulls_last())
+    # A row-number filter keeps column pruning through the window and lets
+    # Spark apply the per-mid limit before the shuffle.
+    return events.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy")
 
 
 def valid_time(events: DataFrame) -> DataFrame:
