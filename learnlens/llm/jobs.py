@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnlens.llm import archive, curriculum, line_frequency, sharding
+from learnlens.llm import archive, curriculum, line_dedup, line_frequency, near_dup, sharding, vectors
 from learnlens.llm.common import text_of
 from learnlens.runtime import shared_dir
 from learnlens.sources.tables import read_table
@@ -42,3 +42,21 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     written = sharding.write_shards(read_table(spark, folder, "documents"), _new_folder(spark, "shards"))
     return written.select("doc_id", "size", F.crc32(text_of().cast("binary")).alias("text_crc32"), F.lit("bytes").alias("law"),
                           "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def unique_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Drop the lines that an earlier document has too; counts and a digest of what is left."""
+    left = line_dedup.drop_repeated_lines(read_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate vectors: links, group and the one that stays of each group."""
+    groups = vectors.near_vectors(read_table(spark, folder, "embeddings"))
+    return groups.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate documents: the class of each, and the one that stays of each class."""
+    groups = near_dup.near_duplicates(read_table(spark, folder, "documents"))
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id")))
