@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnlens.llm import archive, curriculum, line_dedup, line_frequency, near_dup, sharding, vectors
+from learnlens.llm import archive, curriculum, line_dedup, line_frequency, near_dup, secrets, sharding, vectors
 from learnlens.llm.common import text_of
 from learnlens.runtime import shared_dir
 from learnlens.sources.tables import read_table
@@ -60,3 +60,12 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate documents: the class of each, and the one that stays of each class."""
     groups = near_dup.near_duplicates(read_table(spark, folder, "documents"))
     return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id")))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of known forms and random-looking tokens in each document."""
+    found = secrets.find_secrets(read_table(spark, folder, "documents"))
+    count = lambda kind: F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long")
+    return found.select("doc_id", *[count(k).alias(f"n_{k}") for k in secrets.KNOWN],
+                        F.sha2(secrets.span_list(F.col("known")).cast("binary"), 256).alias("base_sha256"),
+                        secrets.span_list(F.sort_array(F.concat("known", "random"))).alias("spans"))
