@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnlens.llm import archive, curriculum, line_dedup, line_frequency, near_dup, secrets, sharding, vectors
+from learnlens.llm import archive, curriculum, extraction, line_dedup, line_frequency, near_dup, packing, secrets, sharding, vectors
 from learnlens.llm.common import text_of
 from learnlens.runtime import shared_dir
 from learnlens.sources.tables import read_table
@@ -69,3 +69,14 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", *[count(k).alias(f"n_{k}") for k in secrets.KNOWN],
                         F.sha2(secrets.span_list(F.col("known")).cast("binary"), 256).alias("base_sha256"),
                         secrets.span_list(F.sort_array(F.concat("known", "random"))).alias("spans"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    texts = extraction.extract_main_text(read_table(spark, folder, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into training sequences: where each piece stands."""
+    return packing.pack_documents(read_table(spark, folder, "documents")).drop("text")
