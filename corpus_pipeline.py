@@ -10,7 +10,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from learnlens.llm import curriculum, line_frequency
+from learnlens.llm import curriculum, line_dedup, line_frequency, near_dup, packing
 from learnlens.runtime import shared_dir
 from learnlens.sources.tables import read_table
 
@@ -20,14 +20,32 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return line_frequency.clean_documents(docs)
 
 
+def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop lines that an earlier document has, and documents that held nothing else."""
+    return line_dedup.without_repeated_lines(docs)
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group of near-duplicates."""
+    return near_dup.drop_near_duplicates(docs)
+
+
 def mix_by_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents until each source has its target share, in training order."""
     return curriculum.training_stream(docs)
 
 
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Pack the documents into training sequences; one row per piece."""
+    return packing.pack_documents(docs)
+
+
 STAGES = [
     ("quality rules", apply_quality_rules),
+    ("line dedup", drop_shared_lines),
+    ("near-duplicates", drop_near_duplicates),
     ("source mix", mix_by_weight),
+    ("packing", pack_sequences),
 ]
 
 

@@ -39,6 +39,12 @@ OPEN_ENDED = frozenset(["p"])
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}}
 
 
+def marks(attrs: list[tuple[str, str | None]]) -> set[str]:
+    """The words in an element's class, id and role. Names such as "has-sidebar" describe what is around it."""
+    names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower().split()
+    return {word for name in names if not re.match("(has|no|with|without)[-_]", name) for word in re.split("[^a-z]+", name)}
+
+
 class _Page(HTMLParser):
     """Collects ``lines`` as (text, whether inside the marked article)."""
 
@@ -48,6 +54,7 @@ class _Page(HTMLParser):
         self.open: list[str] = []
         self.text: list[str] = []
         self.left_out: int | None = None  # depth of the outermost element that is left out
+        self.by_name = False  # left out for its class, id or role
         self.article: int | None = None
 
     def end_line(self):
@@ -79,12 +86,14 @@ class _Page(HTMLParser):
             return
         self.open.append(tag)
         if self.left_out is not None:
+            # The page's wrapper may carry a name such as "banner-layout".
+            if self.by_name and tag in ("article", "main") and not any(inside for _, inside in self.lines) and not marks(attrs) & LEFT_OUT_NAMES:
+                self.left_out, self.article = None, len(self.open) - 1
             return
-        named = dict(attrs)
-        names = set(re.split(r"[^a-z]+", " ".join(named.get(k) or "" for k in ("class", "id", "role")).lower()))
-        marks_article = tag in ("article", "main") or "main" in names and named.get("role") == "main"
+        names = marks(attrs)
+        marks_article = tag in ("article", "main") or ("role", "main") in attrs
         if tag not in ("html", "body") and (tag in LEFT_OUT or names & LEFT_OUT_NAMES):
-            self.left_out = len(self.open) - 1
+            self.left_out, self.by_name = len(self.open) - 1, tag not in LEFT_OUT
         elif marks_article and self.article is None:
             self.article = len(self.open) - 1
 

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from learnlens.llm.common import SPACE, join_hot, text_of
+from learnlens.llm.common import SPACE, WORD, join_hot, text_of
 from learnlens.runtime import store
 
 PROBES = 4
@@ -127,3 +127,11 @@ def drop_repeated_lines(docs: DataFrame, least_chars: int = 10) -> DataFrame:
         .withColumn("n_dropped", F.coalesce(F.col("n_lines") - F.size("_left"), F.lit(0)).cast("long")) \
         .withColumn("text", F.coalesce(F.array_join("_left", "\n"), text_of()))
     return out.drop("_id", "_repeated", "_left")
+
+
+def without_repeated_lines(docs: DataFrame, least_chars: int = 10) -> DataFrame:
+    """``docs`` without the lines that an earlier document has, and without the documents of which nothing is left."""
+    left = drop_repeated_lines(docs, least_chars).where((F.col("n_dropped") == 0) | F.col("text").rlike(WORD))
+    if "n_chars" in docs.columns:
+        left = left.withColumn("n_chars", F.length(text_of()).cast(docs.schema["n_chars"].dataType))
+    return left.select(*docs.columns)

@@ -186,3 +186,12 @@ def near_duplicates(docs: DataFrame, least: float = 0.8, block_rows: int = 1000)
     return join_hot(member.select("doc_id", "first"), groups.withColumnRenamed("node", "first"), ["first"], "left") \
         .select("doc_id", F.coalesce("root", "first").alias("class_id")) \
         .union(docs.where("doc_id is null").select("doc_id", F.col("doc_id").alias("class_id")))
+
+
+def drop_near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
+    """The documents with the smallest doc_id of their class, once each, and those without an id."""
+    groups = store(near_duplicates(docs, least), "classes")
+    others = groups.where("doc_id != class_id").select("doc_id")
+    repeated = groups.where("doc_id = class_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    single = docs.join(others.union(repeated).distinct(), "doc_id", "left_anti").select(*docs.columns)
+    return single.union(docs.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"]))
