@@ -31,10 +31,10 @@ PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def classify_records(pages: DataFrame, least_bytes: int = 1000) -> DataFrame:
-    """``pages`` with ``digest``, ``payload_bytes``, ``record_type`` and ``refers_to``.
+    """page_id, url and html with ``digest``, ``payload_bytes``, ``record_type`` and ``refers_to``.
     Only headers are grouped; groups of one need no join."""
     payload = F.coalesce("html", F.lit(""))
-    pages = pages.withColumns({"digest": F.sha1(payload.cast("binary")), "payload_bytes": F.octet_length(payload).cast("long")})
+    pages = pages.select("page_id", "url", "html").withColumns({"digest": F.sha1(payload.cast("binary")), "payload_bytes": F.octet_length(payload).cast("long")})
     copies = pages.where(F.col("payload_bytes") >= least_bytes).groupBy("digest") \
         .agg(F.max("page_id").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n")
     revisit = F.col("original").isNotNull() & ~F.col("original").eqNullSafe(F.col("page_id"))

@@ -23,9 +23,23 @@ def word_count(text: Column) -> Column:
     return F.size(F.regexp_extract_all(text, F.lit(WORD), F.lit(0))).cast("long")
 
 
-def row_key(docs: DataFrame) -> Column:
+def row_key(prefix: str = "") -> Column:
     """Tells documents apart that share an id but not a text."""
-    return F.xxhash64("doc_id", text_of(), F.lit(1))
+    return F.xxhash64(prefix + "doc_id", text_of(prefix + "text"), F.lit(1))
+
+
+def boxed(docs: DataFrame) -> DataFrame:
+    """``docs`` as one column ``doc``, so that no column of theirs meets one of the operator's."""
+    return docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"))
+
+
+def unboxed(rows: DataFrame, text: Column) -> DataFrame:
+    """The columns of ``doc`` with a new ``text``, and ``n_chars`` to go with it."""
+    fields = {f.name: F.col("doc")[f.name] for f in rows.schema["doc"].dataType}
+    fields["text"] = text
+    if "n_chars" in fields:
+        fields["n_chars"] = F.length(F.coalesce(text, F.lit(""))).cast(rows.schema["doc"].dataType["n_chars"].dataType)
+    return rows.select(*[c.alias(name) for name, c in fields.items()])
 
 
 def join_hot(many: DataFrame, single: DataFrame, on: list[str], how: str = "inner", salts: int = 8) -> DataFrame:

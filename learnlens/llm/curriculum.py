@@ -21,7 +21,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from learnlens.llm.common import row_key, text_of, word_count
+from learnlens.llm.common import boxed, row_key, text_of, unboxed, word_count
 from learnlens.runtime import store
 
 #: Weight and tilt of the sources in order of their names, repeating: light sources
@@ -66,7 +66,7 @@ def mix_sources(docs: DataFrame, weights=WEIGHTS, tilts=TILTS, passes: int = 3,
     Running sums over a source go through blocks of about ``block_rows`` rows,
     so that no task holds a whole source.
     """
-    sizes = store(docs.select("doc_id", "source", word_count(text_of()).alias("size"), row_key(docs).alias("row_key")), "sizes")
+    sizes = store(docs.select("doc_id", "source", word_count(text_of()).alias("size"), row_key().alias("row_key")), "sizes")
     bits = max(0, math.ceil(math.log2(max(1, sizes.count() / block_rows))))
     block = F.shiftrightunsigned("row_key", 64 - bits) if bits else F.lit(0).cast("long")
     sizes = sizes.withColumn("block", block)
@@ -97,12 +97,9 @@ def training_stream(docs: DataFrame, **settings) -> DataFrame:
     """The documents as training reads them: one row for each copy taken, cut
     where the source's target ends, in order of position."""
     taken = mix_sources(docs, **settings).where(F.col("taken") > 0).select(
-        F.col("row_key").alias("_key"), F.col("size").alias("_size"), "copies").dropDuplicates(["_key"])
-    copies = docs.join(taken, row_key(docs) == taken["_key"]).withColumn("_copy", F.explode("copies"))
-    pieces = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
-    words = F.col("_copy.words")
-    text = F.when(words < F.col("_size"), F.array_join(F.slice(pieces, 1, words.cast("int")), "")).otherwise(F.col("text"))
-    out = copies.withColumn("text", text)
-    if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.length(text_of()).cast(docs.schema["n_chars"].dataType))
-    return out.orderBy("_copy.position", "_key").select(*docs.columns)
+        "row_key", "size", "copies").dropDuplicates(["row_key"])
+    copies = boxed(docs).withColumn("row_key", row_key("doc.")).join(taken, "row_key").withColumn("copy", F.explode("copies"))
+    pieces = F.regexp_extract_all("doc.text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
+    words = F.col("copy.words")
+    text = F.when(words < F.col("size"), F.array_join(F.slice(pieces, 1, words.cast("int")), "")).otherwise(F.col("doc.text"))
+    return unboxed(copies.orderBy("copy.position", "row_key"), text)

@@ -46,8 +46,8 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def unique_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Drop the lines that an earlier document has too; counts and a digest of what is left."""
-    left = line_dedup.drop_repeated_lines(read_table(spark, folder, "documents"))
-    return left.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+    left = line_dedup.compare_lines(read_table(spark, folder, "documents"))
+    return left.select("doc.doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
 
 
 def vector_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from learnlens.llm.common import SPACE, WORD, join_hot, text_of
+from learnlens.llm.common import SPACE, WORD, boxed, join_hot, text_of, unboxed
 from learnlens.runtime import store
 
 PROBES = 4
@@ -96,10 +96,10 @@ def seen_twice(hashes: DataFrame, n_bits: int) -> bytes:
 
 
 def repeated_lines(docs: DataFrame, least_chars: int = 10) -> DataFrame:
-    """Per document id (``_id``), the hashes of the lines that an earlier document has too."""
+    """Per document id (``id``), the hashes of the lines that an earlier document has too."""
     keys = F.transform(F.split(text_of(), "\n"), lambda x: _hashes(line_key(x, least_chars)))
-    lines = store(docs.select(F.coalesce("doc_id", F.lit(LAST_ID)).alias("_id"), F.explode(F.array_distinct(keys)).alias("h"))
-                  .where(F.col("h").isNotNull()).select("_id", "h.a", "h.b"), "line-hashes")
+    lines = store(docs.select(F.coalesce("doc_id", F.lit(LAST_ID)).alias("id"), F.explode(F.array_distinct(keys)).alias("h"))
+                  .where(F.col("h").isNotNull()).select("id", "h.a", "h.b"), "line-hashes")
     n_bits = 1 << max(13, min(MOST_BITS, 16 * lines.count() + 1).bit_length())
     n_bits = min(n_bits, MOST_BITS)
     packed = docs.sparkSession.sparkContext.broadcast(seen_twice(lines, n_bits))
@@ -110,28 +110,26 @@ def repeated_lines(docs: DataFrame, least_chars: int = 10) -> DataFrame:
             yield batch.filter(pa.array(_holds(twice, _bits(batch.column(1).to_numpy(), n_bits))))
 
     suspected = store(lines.mapInArrow(suspects, lines.schema), "suspected-lines")
-    first = suspected.groupBy("a", "b").agg(F.min("_id").alias("first"), F.max("_id").alias("last")).where("first < last").drop("last")
-    return join_hot(suspected, first, ["a", "b"]).where("_id > first").groupBy("_id").agg(F.collect_set("a").alias("_repeated"))
+    first = suspected.groupBy("a", "b").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last")
+    return join_hot(suspected, first, ["a", "b"]).where("id > first").groupBy("id").agg(F.collect_set("a").alias("repeated"))
 
 
-def drop_repeated_lines(docs: DataFrame, least_chars: int = 10) -> DataFrame:
-    """The documents without the lines that an earlier document has, with ``n_lines``
-    before and ``n_dropped``. A text that loses no line is unchanged; null becomes empty."""
+def compare_lines(docs: DataFrame, least_chars: int = 10) -> DataFrame:
+    """Each document as ``doc``, with ``n_lines``, ``n_dropped`` and the ``text`` that is left.
+    A text that loses no line is unchanged; null becomes empty."""
     repeated = repeated_lines(docs, least_chars)
-    lines = F.split(text_of(), "\n")
-    left = F.filter(lines, lambda x: ~F.coalesce(F.array_contains("_repeated", F.xxhash64(line_key(x, least_chars)))
-                                                 & line_key(x, least_chars).isNotNull(), F.lit(False)))
-    out = docs.join(repeated, F.coalesce("doc_id", F.lit(LAST_ID)) == repeated["_id"], "left") \
-        .withColumn("n_lines", F.size(lines).cast("long")) \
-        .withColumn("_left", F.when(F.col("_repeated").isNotNull(), left)) \
-        .withColumn("n_dropped", F.coalesce(F.col("n_lines") - F.size("_left"), F.lit(0)).cast("long")) \
-        .withColumn("text", F.coalesce(F.array_join("_left", "\n"), text_of()))
-    return out.drop("_id", "_repeated", "_left")
-
-
-def without_repeated_lines(docs: DataFrame, least_chars: int = 10) -> DataFrame:
+    text = text_of("doc.text")
+    lines = F.split(text, "\n")
+    key = lambda x: line_key(x, least_chars)
+    left = F.filter(lines, lambda x: key(x).isNull() | ~F.array_contains("repeated", F.xxhash64(key(x))))
+    return boxed(docs).join(repeated, F.coalesce("doc.doc_id", F.lit(LAST_ID)) == repeated["id"], "left") \
+        .withColumn("left", F.when(F.col("repeated").isNotNull(), left)).select(
+            "doc", F.size(lines).cast("long").alias("n_lines"),
+            F.coalesce(F.size(lines) - F.size("left"), F.lit(0)).cast("long").alias("n_dropped"),
+            F.coalesce(F.array_join("left", "\n"), text).alias("text"))
+
+
+def drop_repeated_lines(docs: DataFrame, least_chars: int = 10) -> DataFrame:
     """``docs`` without the lines that an earlier document has, and without the documents of which nothing is left."""
-    left = drop_repeated_lines(docs, least_chars).where((F.col("n_dropped") == 0) | F.col("text").rlike(WORD))
-    if "n_chars" in docs.columns:
-        left = left.withColumn("n_chars", F.length(text_of()).cast(docs.schema["n_chars"].dataType))
-    return left.select(*docs.columns)
+    left = compare_lines(docs, least_chars).where((F.col("n_dropped") == 0) | F.col("text").rlike(WORD))
+    return unboxed(left, F.col("text"))

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from learnlens.llm.common import SPACE, WORD, join_hot, let, row_key, text_of
+from learnlens.llm.common import SPACE, WORD, boxed, join_hot, let, row_key, text_of, unboxed
 from learnlens.runtime import store
 
 SYMBOLS = r"[#*$%&|<>]"
@@ -51,7 +51,7 @@ def text_statistics(docs: DataFrame, host: str = "source") -> DataFrame:
     """One row per document: its base statistics and, per different line, hash and characters."""
     text = text_of()
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(WORD))
-    return docs.select("doc_id", F.col(host).alias("host"), row_key(docs).alias("row_key"), F.xxhash64(text).alias("text_key"),
+    return docs.select("doc_id", F.col(host).alias("host"), row_key().alias("row_key"), F.xxhash64(text).alias("text_key"),
                        F.regexp_extract_all(text, F.lit(WORD), F.lit(0)).alias("words"), lines.alias("lines"),
                        F.length(F.regexp_replace(text, r"[\x20\x09-\x0D]+", "")).cast("long").alias("word_chars"),
                        (F.length(text) - F.length(F.regexp_replace(text, SYMBOLS, ""))).cast("long").alias("n_symbols")).select(
@@ -92,11 +92,8 @@ def clean_documents(docs: DataFrame, **limits) -> DataFrame:
     """The documents that the rules keep, without their host's frequent lines."""
     verdicts = judge_documents(docs, **limits)
     changes = verdicts.where(~F.col("kept") | F.col("frequent").isNotNull()).select(
-        F.col("row_key").alias("_key"), F.col("kept").alias("_kept"), F.col("frequent").alias("_frequent")).dropDuplicates(["_key"])
-    left = F.filter(F.split("text", "\n"), lambda x: ~F.coalesce(F.array_contains("_frequent", line_key(x)), F.lit(False)))
-    text = F.when(F.col("_frequent").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
-    kept = docs.join(changes, row_key(docs) == changes["_key"], "left").where(F.coalesce("_kept", F.lit(True)))
-    out = kept.withColumn("text", text)
-    if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.length(text_of()).cast(docs.schema["n_chars"].dataType))
-    return out.select(*docs.columns)
+        "row_key", "kept", "frequent").dropDuplicates(["row_key"])
+    left = F.filter(F.split("doc.text", "\n"), lambda x: ~F.coalesce(F.array_contains("frequent", line_key(x)), F.lit(False)))
+    text = F.when(F.col("frequent").isNull(), F.col("doc.text")).otherwise(F.array_join(left, "\n"))
+    judged = boxed(docs).withColumn("row_key", row_key("doc.")).join(changes, "row_key", "left")
+    return unboxed(judged.where(F.coalesce("kept", F.lit(True))), text)

@@ -20,16 +20,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from learnlens.llm.common import text_of
+from learnlens.llm.common import boxed, text_of
 from learnlens.runtime import store
 
 KEY_BITS, ID_BITS, CELL_BITS = 62, 24, 10
 
 
 def with_key(docs: DataFrame) -> DataFrame:
-    of_text = F.shiftrightunsigned(F.xxhash64(text_of()), 64 - KEY_BITS + ID_BITS)
-    key = F.shiftleft(of_text, ID_BITS) + F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(1)), 64 - ID_BITS)
-    return docs.withColumn("sort_key", key).withColumn("size", (F.octet_length(text_of()) + 1).cast("long"))
+    """Each document as ``doc`` with its ``sort_key`` and ``size``."""
+    of_text = F.shiftrightunsigned(F.xxhash64(text_of("doc.text")), 64 - KEY_BITS + ID_BITS)
+    key = F.shiftleft(of_text, ID_BITS) + F.shiftrightunsigned(F.xxhash64("doc.doc_id", F.lit(1)), 64 - ID_BITS)
+    return boxed(docs).select("doc", key.alias("sort_key"), (F.octet_length(text_of("doc.text")) + 1).cast("long").alias("size"))
 
 
 def find_splitters(sizes: DataFrame, shards: int, tolerance: float = 0.001) -> list[int]:
@@ -75,23 +76,22 @@ def _count_cells(sizes: DataFrame, ranges: list[tuple[int, int]]) -> dict:
 
 
 def write_shards(docs: DataFrame, path: str, shards: int = 8, tolerance: float = 0.001) -> DataFrame:
-    """Write the documents to ``path`` with a folder for each shard, sorted, and
-    return them as read from there with ``size``, ``shard`` and ``slot``, their
-    place in the shard."""
+    """Write the documents to ``path`` with a folder for each shard, sorted, and return
+    them as read from there with ``size``, ``shard`` and ``slot``, their place in the
+    shard. These replace columns of the same names."""
     keyed = with_key(docs)
     splitters = find_splitters(store(keyed.select("sort_key", "size"), "shard-keys"), shards, tolerance)
     shard = F.lit(0)
     for s in splitters:
         shard = shard + (F.col("sort_key") >= s).cast("int")
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keyed.withColumn("shard", shard).repartitionByRange(parts, "sort_key", "doc_id") \
-        .sortWithinPartitions("shard", "sort_key", "doc_id").withColumn("place", F.monotonically_increasing_id()) \
-        .write.partitionBy("shard").parquet(path)
-    schema = keyed.withColumn("place", F.lit(0).cast("long")).withColumn("shard", F.lit(0)).schema
-    written = docs.sparkSession.read.schema(schema).parquet(path).withColumn("part", F.shiftright("place", 33))
-    parts = written.groupBy("shard", "part").agg(F.count("*").alias("rows"), F.min("place").alias("begin"))
-    starts = parts.select(F.col("shard").alias("_shard"), F.col("part").alias("_part"), "begin",
-                          (F.sum("rows").over(Window.partitionBy("shard").orderBy("part")) - F.col("rows")).alias("start"))
-    return written.join(starts, (written["shard"] == starts["_shard"]) & (written["part"] == starts["_part"])) \
-        .withColumn("slot", F.col("start") + F.col("place") - F.col("begin")) \
-        .drop("_shard", "_part", "part", "place", "begin", "start", "sort_key")
+    placed = keyed.withColumn("shard", shard).repartitionByRange(parts, "sort_key", "doc.doc_id") \
+        .sortWithinPartitions("shard", "sort_key", "doc.doc_id").select("doc", "size", F.monotonically_increasing_id().alias("place"), "shard")
+    placed.write.partitionBy("shard").parquet(path)
+    # The upper bits of a place name the task that wrote the row.
+    written = docs.sparkSession.read.schema(placed.schema).parquet(path).withColumn("part", F.shiftright("place", 33))
+    counts = written.groupBy("shard", "part").agg(F.count("*").alias("rows"), F.min("place").alias("begin"))
+    before = F.sum("rows").over(Window.partitionBy("shard").orderBy("part")) - F.col("rows")
+    slots = written.join(counts.withColumn("start", before), ["shard", "part"])
+    return slots.select(*[F.col("doc")[c].alias(c) for c in docs.columns if c not in ("size", "shard", "slot")],
+                        "size", "shard", (F.col("start") + F.col("place") - F.col("begin")).alias("slot"))
