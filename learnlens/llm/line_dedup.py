@@ -5,10 +5,8 @@ line hashes seen at least once, the other those seen at least twice. Only lines
 whose hash the second filter may hold are shuffled: they are compared exactly, and
 the document with the smallest id keeps the line.
 
-Tasks build partial filters over their own lines. A bit that two partial filters
-both hold once is held twice. The filter's size follows the number of lines up to
-``MOST_BITS``; beyond, more lines pass it and are compared, and the result stays
-the same.
+The filters have a greatest size. With more lines than they can tell apart, more
+lines are compared, and the result stays the same.
 
 A line's key is the line without outer white space, with A to Z lower-cased. Keys
 under ``least_chars`` code points never count. Null and empty texts are one empty
@@ -18,18 +16,14 @@ which comes after all others. An empty table gives an empty result.
 
 from __future__ import annotations
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from learnlens.llm.bloom import build_filter, holds
 from learnlens.llm.common import SPACE, WORD, boxed, join_hot, text_of, unboxed
 from learnlens.runtime import store
 
-PROBES = 4
-SEGMENT_BITS = 1 << 20
-#: 32 MB for each filter.
-MOST_BITS = 1 << 28
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LAST_ID = 2**63 - 1
 
@@ -46,68 +40,16 @@ def _hashes(key: Column) -> Column:
     return F.when(key.isNotNull(), F.struct(F.xxhash64(key).alias("a"), F.xxhash64(F.lit(1), key).alias("b")))
 
 
-def _bits(hashes: np.ndarray, n_bits: int) -> np.ndarray:
-    """The filter positions of each hash, one row per probe."""
-    h = hashes.view(np.uint64)
-    step = (h >> np.uint64(32)) | np.uint64(1)
-    return np.stack([(h + np.uint64(i) * step) & np.uint64(n_bits - 1) for i in range(PROBES)])
-
-
-def _flags(positions: np.ndarray, n_bits: int) -> np.ndarray:
-    flags = np.zeros(n_bits, bool)
-    flags[positions.ravel()] = True
-    return np.packbits(flags)
-
-
-def _holds(packed: np.ndarray, positions: np.ndarray) -> np.ndarray:
-    return ((packed[positions >> np.uint64(3)] >> (7 - (positions & np.uint64(7))).astype(np.uint8)) & 1).all(axis=0)
-
-
-def seen_twice(hashes: DataFrame, n_bits: int) -> bytes:
-    """The filter of values of column ``a`` that occur more than once."""
-    segment = min(n_bits, SEGMENT_BITS) // 8
-
-    def partial(batches):
-        once, twice = np.zeros(n_bits // 8, np.uint8), np.zeros(n_bits // 8, np.uint8)
-        for batch in batches:
-            values, counts = np.unique(batch.column(0).to_numpy(), return_counts=True)
-            at = _bits(values, n_bits)
-            twice |= _flags(at[:, (counts > 1) | _holds(once, at)], n_bits)
-            once |= _flags(at, n_bits)
-        for i in range(0, n_bits // 8, segment):
-            if once[i:i + segment].any():
-                yield pa.RecordBatch.from_pydict({"segment": [i // segment], "once": [once[i:i + segment].tobytes()], "twice": [twice[i:i + segment].tobytes()]})
-
-    def merged(batches):
-        filters: dict[int, list[np.ndarray]] = {}
-        for batch in batches:
-            for i, *both in zip(*(c.to_pylist() for c in batch.columns)):
-                new_once, new_twice = (np.frombuffer(x, np.uint8) for x in both)
-                once, twice = filters.get(i, [np.zeros(segment, np.uint8)] * 2)
-                filters[i] = [once | new_once, twice | new_twice | (once & new_once)]
-        for i, (_, twice) in filters.items():
-            yield pa.RecordBatch.from_pydict({"segment": [i], "twice": [twice.tobytes()]})
-
-    parts = hashes.select("a").mapInArrow(partial, "segment long, once binary, twice binary")
-    result = bytearray(n_bits // 8)
-    for row in parts.repartition(n_bits // 8 // segment, "segment").mapInArrow(merged, "segment long, twice binary").toLocalIterator():
-        result[row["segment"] * segment:(row["segment"] + 1) * segment] = row["twice"]
-    return bytes(result)
-
-
 def repeated_lines(docs: DataFrame, least_chars: int = 10) -> DataFrame:
     """Per document id (``id``), the hashes of the lines that an earlier document has too."""
     keys = F.transform(F.split(text_of(), "\n"), lambda x: _hashes(line_key(x, least_chars)))
     lines = store(docs.select(F.coalesce("doc_id", F.lit(LAST_ID)).alias("id"), F.explode(F.array_distinct(keys)).alias("h"))
                   .where(F.col("h").isNotNull()).select("id", "h.a", "h.b"), "line-hashes")
-    n_bits = 1 << max(13, min(MOST_BITS, 16 * lines.count() + 1).bit_length())
-    n_bits = min(n_bits, MOST_BITS)
-    packed = docs.sparkSession.sparkContext.broadcast(seen_twice(lines, n_bits))
+    repeated = docs.sparkSession.sparkContext.broadcast(build_filter(lines.select("a"), twice=True))
 
     def suspects(batches):
-        twice = np.frombuffer(packed.value, np.uint8)
         for batch in batches:
-            yield batch.filter(pa.array(_holds(twice, _bits(batch.column(1).to_numpy(), n_bits))))
+            yield batch.filter(pa.array(holds(repeated.value, batch.column("a").to_numpy())))
 
     suspected = store(lines.mapInArrow(suspects, lines.schema), "suspected-lines")
     first = suspected.groupBy("a", "b").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last")

@@ -14,8 +14,8 @@ plus a constant, not with their product.
 
 Documents that agree on a band of ``ROWS`` coordinates are candidates. Each is first
 compared with the smallest id in its band, exactly, by its shingles. So a group of
-copies costs one comparison for each member. What shares a band but is still apart
-after that is compared in blocks by signature, and exactly where that looks alike.
+copies costs one comparison for each member. Bands whose members are then still in
+different groups are compared in blocks, all their members with one another.
 
 Letter case and the kind of white space do not matter. Texts of fewer than five words
 are one shingle. Texts without words, null ones included, are copies of each other.
@@ -30,7 +30,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from learnlens.llm.blocks import block_pairs
+from learnlens.llm.blocks import block_pairs, local_roots
+from learnlens.llm.bloom import build_filter, holds
 from learnlens.llm.common import WORD, join_hot, text_of
 from learnlens.llm.components import connected_components
 from learnlens.runtime import store
@@ -108,10 +109,6 @@ def _steps(batches):
             yield part, part.column("words").flatten().to_numpy(), lengths[i:i + part.num_rows]
 
 
-def _lists(values: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(np.arange(len(values) + 1, dtype=np.int32) * values.shape[1]), pa.array(values.ravel()))
-
-
 def _sign(batches):
     for part, words, lengths in _steps(batches):
         text, units = shingle_units(words, lengths)
@@ -119,70 +116,75 @@ def _sign(batches):
         band = np.zeros((part.num_rows, BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
         for i in range(ROWS):
             band = _mix(band + signature[:, i::ROWS] * np.uint64(2 * i + 3))
-        yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("copy"), _lists(band.view(np.int64)),
-                                          _lists((signature >> np.uint64(32)).astype(np.uint32).view(np.int32))],
-                                         ["doc_id", "copy", "bands", "signature"])
-
-
-def _units(batches):
-    for part, words, lengths in _steps(batches):
-        text, units = shingle_units(words, lengths)
-        ends = np.r_[0, np.cumsum(np.bincount(text, minlength=part.num_rows))].astype(np.int32)
-        values = pa.array((units >> np.uint64(32)).astype(np.uint32).view(np.int32))
-        yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends), values)], ["doc_id", "units"])
+        ends = pa.array(np.arange(part.num_rows + 1, dtype=np.int32) * BANDS)
+        bands = pa.ListArray.from_arrays(ends, pa.array(band.view(np.int64).ravel()))
+        yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("copy"), bands], ["doc_id", "copy", "bands"])
 
 
 def _alike(pairs: DataFrame, units: DataFrame, least: float) -> DataFrame:
     """The pairs (a, b) whose weighted Jaccard similarity is at least ``least``."""
-    left = join_hot(pairs, units.select(F.col("doc_id").alias("a"), F.col("units").alias("of_a")), ["a"])
-    both = join_hot(left, units.select(F.col("doc_id").alias("b"), F.col("units").alias("of_b")), ["b"])
+    both = pairs.join(units.toDF("a", "of_a"), "a").join(units.toDF("b", "of_b"), "b")
     shared = F.size(F.array_intersect("of_a", "of_b"))
     return both.where(shared >= least * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
 
 
-def near_duplicates(docs: DataFrame, least: float = 0.8, block_rows: int = 1000) -> DataFrame:
+def _similarities(units: pa.ListArray) -> np.ndarray:
+    """The weighted Jaccard similarity of any two of the texts, given by their weight units."""
+    weight = np.diff(units.offsets.to_numpy())
+    text = np.repeat(np.arange(len(units)), weight)
+    _, unit, times = np.unique(units.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    column = np.cumsum(times > 1) - 1
+    text, column = text[times[unit] > 1], column[unit[times[unit] > 1]]
+    order = np.argsort(column, kind="stable")
+    text, column = text[order], column[order]
+    shared = np.zeros((len(units), len(units)), np.float32)
+    for low in range(0, int(column[-1]) + 1 if len(column) else 0, 2048):
+        own = slice(*np.searchsorted(column, [low, low + 2048]))
+        held = np.zeros((len(units), 2048), np.float32)
+        held[text[own], column[own] - low] = 1
+        shared += held @ held.T
+    return shared / np.maximum(weight[:, None] + weight[None] - shared, 1)
+
+
+def near_duplicates(docs: DataFrame, least: float = 0.8, block_rows: int = 500) -> DataFrame:
     """One row per document: doc_id and ``class_id``, the smallest doc_id that it reaches over near-duplicates."""
     words = F.transform(F.regexp_extract_all(F.lower(text_of()), F.lit(WORD), F.lit(0)), lambda w: F.xxhash64(w))
     hashed = docs.where("doc_id is not null").select("doc_id", words.alias("words"))
     signed = store(hashed.select("doc_id", F.xxhash64("words", F.size("words")).alias("copy"), "words")
-                   .mapInArrow(_sign, "doc_id long, copy long, bands array<long>, signature array<int>"), "signatures")
+                   .mapInArrow(_sign, "doc_id long, copy long, bands array<long>"), "signatures")
     firsts = signed.groupBy("copy").agg(F.min("doc_id").alias("first"))
     member = store(join_hot(signed, firsts, ["copy"]), "copies")
-    texts = member.where("doc_id = first").dropDuplicates(["doc_id"]).select("doc_id", "bands", "signature")
-    in_band = texts.select("doc_id", F.explode("bands").alias("band"))
+    in_band = member.where("doc_id = first").dropDuplicates(["doc_id"]).select("doc_id", F.explode("bands").alias("band"))
     leaders = in_band.groupBy("band").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")
     banded = store(join_hot(in_band, leaders, ["band"]), "bands")
     pairs = store(banded.where("doc_id != leader").select(F.col("doc_id").alias("a"), F.col("leader").alias("b")).distinct(), "pairs")
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    units = store(hashed.join(wanted, "doc_id", "left_semi").mapInArrow(_units, "doc_id long, units array<int>").dropDuplicates(["doc_id"]), "shingles")
-    links = store(_alike(pairs, units, least), "links")
-    groups = connected_components(links)
-    # Rows of a band that are still in different groups.
+    # Only documents that share a band need their shingles; the few others that the filter lets through do no harm.
+    wanted = docs.sparkSession.sparkContext.broadcast(build_filter(banded.select(F.xxhash64("doc_id").alias("id")).distinct()))
+
+    def shingles(batches):
+        needed = (b.filter(pa.array(holds(wanted.value, b.column("id").to_numpy()))) for b in batches)
+        for part, words, lengths in _steps(needed):
+            text, units = shingle_units(words, lengths)
+            ends = pa.array(np.r_[0, np.cumsum(np.bincount(text, minlength=part.num_rows))].astype(np.int32))
+            values = pa.array((units >> np.uint64(32)).astype(np.uint32).view(np.int32))
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.ListArray.from_arrays(ends, values)], ["doc_id", "units"])
+
+    units = store(hashed.withColumn("id", F.xxhash64("doc_id")).mapInArrow(shingles, "doc_id long, units array<int>"), "shingles")
+    # Rows that share an id may differ in text; the class is that of the first.
+    units = units.dropDuplicates(["doc_id"]) if signed.groupBy("doc_id").count().where("count > 1").head(1) else units
+    groups = connected_components(_alike(pairs, units, least))
     placed = banded.join(groups, F.col("doc_id") == F.col("node"), "left").select("band", "doc_id", F.coalesce("root", "doc_id").alias("root"))
     apart = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n")) \
         .where("low < high and n > 2").select("band")
-    rest = join_hot(placed, apart, ["band"]).join(texts.select("doc_id", "signature"), "doc_id")
+    rest = block_pairs(join_hot(placed, apart, ["band"]).drop("root"), "band", block_rows).join(units, "doc_id")
 
     def compare(table):
-        ids, root = table.column("doc_id").to_numpy(), table.column("root").to_numpy()
-        first = np.flatnonzero(table.column("in_first").to_numpy())
-        second = first if table["first"][0] == table["second"][0] else np.flatnonzero(~table.column("in_first").to_numpy())
-        signature = np.stack(table.column("signature").to_numpy())
-        a, b = [], []
-        for i in first:
-            others = second[(root[second] != root[i]) & (ids[second] < ids[i]) | (root[second] != root[i]) & (first is not second)]
-            same = (signature[others] == signature[i]).mean(axis=1)
-            others = others[same >= least - 0.2]
-            a.append(np.full(len(others), ids[i]))
-            b.append(ids[others])
-        a, b = (np.concatenate([*x, np.zeros(0, np.int64)]) for x in (a, b))
-        return pa.table({"a": np.maximum(a, b), "b": np.minimum(a, b)})
-
-    more = block_pairs(rest, "band", block_rows).groupBy("band", "first", "second").applyInArrow(compare, "a long, b long") \
-        .distinct().join(pairs, ["a", "b"], "left_anti")
-    more = store(_alike(more, units, least), "links")
-    if more.count():
-        groups = connected_components(links.union(more))
+        ids = table.column("doc_id").to_numpy()
+        root = local_roots(ids, _similarities(table.column("units").combine_chunks()) >= least)
+        return pa.table({"a": ids[root != ids], "b": root[root != ids]})
+
+    more = store(rest.groupBy("band", "first", "second").applyInArrow(compare, "a long, b long").distinct(), "links")
+    groups = connected_components(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
     return join_hot(member.select("doc_id", "first"), groups.withColumnRenamed("node", "first"), ["first"], "left") \
         .select("doc_id", F.coalesce("root", "first").alias("class_id")) \
         .union(docs.where("doc_id is null").select("doc_id", F.col("doc_id").alias("class_id")))
