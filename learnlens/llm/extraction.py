@@ -8,6 +8,9 @@ neighbour (longest common subsequence), and shared lines, which come from the ho
 template, go. Inside a marked article nothing is compared, because articles rightly
 share passages; nor are pages that share most of their text, which are copies.
 
+Neighbours are looked for within a partition of the sorted pages. A page that is alone there
+with its host, which can happen where one partition ends and the next begins, loses nothing.
+
 Texts have one line per block, with single spaces. Null pages and pages without text
 give an empty text. Pages with a null URL count as one host. Repeated rows are copies.
 Broken markup is read as browsers do: paragraphs end where the next block begins.
@@ -185,7 +188,6 @@ def _rows(out: list[tuple]) -> pa.RecordBatch:
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """One row per page: page_id, url and its main text."""
     part = lambda n: F.coalesce(F.regexp_extract("url", r"^[A-Za-z][\w+.-]*://([^/?#]*)([^?#]*)", n), F.lit(""))
-    parts = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keyed = pages.select("page_id", "url", part(1).alias("host"), part(2).alias("path"), "html")
-    return keyed.repartitionByRange(parts, "host", "path", "page_id").sortWithinPartitions("host", "path", "page_id") \
+    return keyed.repartitionByRange("host", "path", "page_id").sortWithinPartitions("host", "path", "page_id") \
         .select("page_id", "url", "host", "html").mapInArrow(_extract, "page_id long, url string, text string")
