@@ -21,15 +21,14 @@ def block_pairs(rows: DataFrame, group: str, most: int) -> DataFrame:
         .withColumn("in_first", F.col("_own") == F.col("first")).drop("_own", "_other", "_blocks")
 
 
-def local_roots(ids: np.ndarray, linked: np.ndarray) -> np.ndarray:
-    """The smallest id that each row reaches over ``linked``, a symmetric matrix."""
-    order = np.argsort(ids)
-    place = np.empty(len(ids), np.int64)
-    place[order] = np.arange(len(ids))
-    root = place.copy()
+def local_roots(ids: np.ndarray, others: np.ndarray, linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest id that each of ``ids`` and of ``others`` reaches over ``linked``,
+    which says for each of ``ids`` with which of ``others`` it is linked."""
+    far = np.iinfo(np.int64).max
+    root, other = ids, others
     while True:
-        near = np.minimum(root, np.where(linked, root, len(ids)).min(axis=1, initial=len(ids)))
-        near = np.minimum(near, near[order[near]])
-        if (near == root).all():
-            return ids[order[root]]
-        root = near
+        new = np.minimum(root, np.where(linked, other, far).min(axis=1, initial=far))
+        new_other = np.minimum(other, np.where(linked.T, new, far).min(axis=1, initial=far))
+        if (new == root).all() and (new_other == other).all():
+            return root, other
+        root, other = new, new_other

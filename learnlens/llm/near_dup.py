@@ -180,7 +180,7 @@ def near_duplicates(docs: DataFrame, least: float = 0.8, block_rows: int = 500)
 
     def compare(table):
         ids = table.column("doc_id").to_numpy()
-        root = local_roots(ids, _similarities(table.column("units").combine_chunks()) >= least)
+        root, _ = local_roots(ids, ids, _similarities(table.column("units").combine_chunks()) >= least)
         return pa.table({"a": ids[root != ids], "b": root[root != ids]})
 
     more = store(rest.groupBy("band", "first", "second").applyInArrow(compare, "a long, b long").distinct(), "links")

@@ -2,13 +2,13 @@
 
 Cells come from a bounded sample (``sample_rows``); every vector is then compared.
 A vector has one home cell, and visits each other cell whose border is closer than
-``reach``: partners of a vector near a border are met there. Inside a cell, blocks
-of vectors are multiplied with one another, so a crowded cell is shared out over
-many tasks. Equal vectors are compared once, as one vector with a weight.
+``reach``: partners at home on the other side are met there. Inside a cell, blocks of
+vectors at home are multiplied with blocks of all that are there, so a crowded cell is
+shared out over many tasks. Equal vectors are compared once, as one vector with a weight.
 
 Two vectors at cosine 0.95 lie 0.32 apart. In ``d`` dimensions that distance, seen
-across a border, is about 0.32 / sqrt(d); the default ``reach`` of 0.16 is four
-times that at d = 64. A ``reach`` of 0.32 finds every link.
+across a border, is about 0.32 / sqrt(d), which is 0.04 at d = 64. The default
+``reach`` is 2.5 times that; a ``reach`` of 0.32 finds every link.
 
 Vectors that are null, zero, of another length than most, or hold null or non-finite
 components link with nothing. Repeated rows link with each other. Rows with a null id
@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from learnlens.llm.blocks import block_pairs, local_roots
+from learnlens.llm.blocks import local_roots
 from learnlens.llm.common import join_hot
 from learnlens.llm.components import connected_components
 from learnlens.runtime import store
@@ -48,16 +48,28 @@ def fit_cells(unit: np.ndarray, cells: int, rounds: int = 10) -> np.ndarray:
     return centres
 
 
-def near_vectors(vectors: DataFrame, least_cosine: float = 0.95, reach: float = 0.16, cell_rows: int = 1000,
-                 most_cells: int = 4096, sample_rows: int = 20000, block_rows: int = 1000) -> DataFrame:
+def block_pairs(placed: DataFrame, block_rows: int) -> DataFrame:
+    """Deal the rows of each cell out so that every vector at home meets every vector that
+    is there: one group per (cell, first, second), where ``asks`` marks those at home."""
+    counts = placed.groupBy("cell").agg(F.ceil(F.sum(F.col("home").cast("long")) / block_rows).cast("int").alias("homes"),
+                                        F.ceil(F.count("*") / block_rows).cast("int").alias("blocks"))
+    own = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
+    pair = lambda first, second, asks: F.struct(first.alias("first"), second.alias("second"), F.lit(asks).alias("asks"))
+    numbers = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
+    asking = F.when(F.col("home"), F.transform(numbers("blocks"), lambda n: pair(own("homes"), n, True))).otherwise(F.array())
+    present = F.transform(numbers("homes"), lambda n: pair(n, own("blocks"), False))
+    return join_hot(placed, counts.where("homes > 0"), ["cell"]).withColumn("pair", F.explode(F.concat(asking, present))) \
+        .select("cell", "pair.*", "id", "weight", "vector")
+
+
+def near_vectors(vectors: DataFrame, least_cosine: float = 0.95, reach: float = 0.1, cell_rows: int = 2000,
+                 most_cells: int = 4096, sample_rows: int = 20000, block_rows: int = 2000) -> DataFrame:
     """One row per vector: ``n_links`` to other vectors at ``least_cosine`` or more,
     and ``component_id``, the smallest vec_id that it reaches over links."""
-    numbers = F.transform("embedding", lambda x: x.cast("double"))
-    usable = F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) \
-        & F.exists("vector", lambda x: x != 0)
-    rows = store(vectors.select("vec_id", numbers.alias("vector")).withColumn("usable", F.coalesce(usable, F.lit(False)))
-                 .withColumn("vector", F.when(F.col("usable"), F.col("vector")))
-                 .withColumn("key", F.xxhash64("vector")), "vectors")
+    usable = F.col("vec_id").isNotNull() & F.exists("vector", lambda x: x != 0) \
+        & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    rows = store(vectors.select("vec_id", F.col("embedding").alias("vector")).withColumn("usable", F.coalesce(usable, F.lit(False)))
+                 .withColumn("vector", F.when(F.col("usable"), F.col("vector"))).withColumn("key", F.xxhash64("vector")), "vectors")
     common = rows.where("usable").groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
     alone = lambda df: df.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     if common is None:
@@ -66,38 +78,31 @@ def near_vectors(vectors: DataFrame, least_cosine: float = 0.95, reach: float =
     compared = F.col("usable") & (F.size("vector") == size)
     different = rows.where(compared).groupBy("key").agg(F.min("vec_id").alias("id"), F.count("*").alias("weight"), F.first("vector").alias("vector"))
     sample = rows.where(compared).orderBy(F.xxhash64("vec_id", "key")).limit(sample_rows).select("vector").toArrow()
-    cells = min(most_cells, math.ceil(common["count"] / cell_rows))
-    centres = fit_cells(_unit_rows(sample.column(0).combine_chunks(), size), cells)
+    centres = fit_cells(_unit_rows(sample.column(0).combine_chunks(), size), min(most_cells, math.ceil(common["count"] / cell_rows)))
 
     def place(batches):
         for batch in (b.slice(i, 1000) for b in batches for i in range(0, b.num_rows, 1000)):
-            unit = _unit_rows(batch.column("vector"), size)
-            score = unit @ centres.T
+            score = _unit_rows(batch.column("vector"), size) @ centres.T
             home = score.argmax(axis=1)
-            gap = score[np.arange(len(unit)), home][:, None] - score
-            width = np.sqrt(np.maximum(0, 2 - 2 * centres[home] @ centres.T))
-            row, cell = np.nonzero(gap <= reach * width)
-            units = pa.ListArray.from_arrays(pa.array(np.arange(len(row) + 1, dtype=np.int32) * size), pa.array(unit[row].ravel()))
-            yield pa.RecordBatch.from_arrays([
-                pa.array(cell.astype(np.int32)), batch.column("id").take(pa.array(row)), batch.column("weight").take(pa.array(row)),
-                pa.array(home[row] == cell), units], ["cell", "id", "weight", "home", "unit"])
+            gap = score[np.arange(len(home)), home][:, None] - score
+            row, cell = np.nonzero(gap <= reach * np.sqrt(np.maximum(0, 2 - 2 * centres[home] @ centres.T)))
+            visits = batch.take(pa.array(row))
+            yield pa.RecordBatch.from_arrays([*visits.columns, pa.array(cell), pa.array(home[row] == cell)], [*batch.schema.names, "cell", "home"])
 
     def compare(table):
-        unit = np.stack(table.column("unit").to_numpy())
+        asks = table.column("asks").to_numpy()
+        unit = _unit_rows(table.column("vector").combine_chunks(), size)
         ids, weight = table.column("id").to_numpy(), table.column("weight").to_numpy()
-        home = table.column("home").to_numpy()
-        linked = unit @ unit.T >= least_cosine
-        np.fill_diagonal(linked, False)
-        if table["first"][0] != table["second"][0]:
-            linked &= np.not_equal.outer(*[table.column("in_first").to_numpy()] * 2)
-        links = np.where(home, linked @ weight, 0)
-        root = local_roots(ids, linked)
-        some = (links > 0) | (root != ids)
-        return pa.table({"id": ids[some], "root": root[some], "links": links[some]})
-
-    placed = different.select("id", "weight", "vector").mapInArrow(place, "cell int, id long, weight long, home boolean, unit array<double>")
-    found = store(block_pairs(placed, "cell", block_rows).groupBy("cell", "first", "second")
-                  .applyInArrow(compare, "id long, root long, links long"), "vector-links")
+        linked = (unit[asks] @ unit[~asks].T >= least_cosine) & (ids[asks][:, None] != ids[~asks])
+        links = linked @ weight[~asks].astype(np.float64)
+        root = np.concatenate(local_roots(ids[asks], ids[~asks], linked))
+        all_ids, links = np.r_[ids[asks], ids[~asks]], np.r_[links, np.zeros((~asks).sum())].astype(np.int64)
+        some = (links > 0) | (root != all_ids)
+        return pa.table({"id": all_ids[some], "root": root[some], "links": links[some]})
+
+    kind = rows.schema["vector"].dataType.simpleString()
+    placed = different.select("id", "weight", "vector").mapInArrow(place, f"id long, weight long, vector {kind}, cell long, home boolean")
+    found = store(block_pairs(placed, block_rows).groupBy("cell", "first", "second").applyInArrow(compare, "id long, root long, links long"), "vector-links")
     groups = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     result = different.select("key", "id", "weight").join(links, "id", "left").join(groups, F.col("id") == F.col("node"), "left") \
