@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from learnlens.functions.time import local_day, r2, ratio
-from learnlens.operators.tags import ALL, valid_tag_rows, with_all_tag
+from learnlens.operators.tags import ALL, by_tag
 
 
 def exact_sum_2dp(c: Column) -> Column:
@@ -36,9 +36,7 @@ def sessions_by_tag(sessions: DataFrame, registry: DataFrame) -> DataFrame:
     """Each session once per registered active tag of its events (its
     ``tags`` column), plus ``all``, with ``day`` the +05:30 date of the
     session end."""
-    ids = sessions.select("session_id")
-    tags = with_all_tag(ids, "session_id", valid_tag_rows(sessions, "session_id", registry))
-    return sessions.join(tags, "session_id").withColumn("day", local_day(F.col("session_end")))
+    return by_tag(sessions, registry).withColumn("day", local_day(F.col("session_end")))
 
 
 def _cube(df: DataFrame, base: Sequence[str], sets: Sequence[Sequence[str]], aggs: list[Column]) -> DataFrame:
@@ -81,21 +79,16 @@ def usage_summary(tagged: DataFrame) -> DataFrame:
 
 def item_usage(responses: DataFrame, registry: DataFrame) -> DataFrame:
     r = responses.where(F.col("item_id").isNotNull()).withColumn("day", local_day(F.col("ets")))
-    tags = with_all_tag(r.select("mid").distinct(), "mid", valid_tag_rows(r, "mid", registry))
-    r = r.join(tags, "mid")
     keys = ["day", "channel", "tag", "content_id", "item_id"]
-    base = r.groupBy(*keys).agg(
-        r2(F.sum(F.coalesce(F.col("time_spent"), F.lit(0.0)))).alias("total_ts"),
-        F.count("*").alias("attempts"),
-        F.count_if(F.col("pass")).alias("correct"),
-        F.count_if(~F.col("pass")).alias("wrong"),
-    )
-    wrong = (r.where(~F.col("pass")).groupBy(*keys, "response").count()
-             .groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("response", "count")))
-                                 .alias("wrong_answers")))
-    empty = F.create_map().cast("map<string,bigint>")
-    return (base.join(wrong, keys, "left")
-            .withColumn("wrong_answers", F.coalesce("wrong_answers", empty)))
+    # First per answer, so that an item's map is built from one row per different answer.
+    answers = by_tag(r, registry).groupBy(*keys, "pass", F.when(~F.col("pass"), F.col("response")).alias("response")).agg(
+        F.sum(F.coalesce(F.col("time_spent"), F.lit(0.0))).alias("ts"), F.count("*").alias("n"))
+    wrong = ~F.col("pass")
+    return answers.groupBy(*keys).agg(
+        r2(F.sum("ts")).alias("total_ts"), F.sum("n").alias("attempts"),
+        F.coalesce(F.sum(F.when(F.col("pass"), F.col("n"))), F.lit(0)).cast("long").alias("correct"),
+        F.coalesce(F.sum(F.when(wrong, F.col("n"))), F.lit(0)).cast("long").alias("wrong"),
+        F.map_from_entries(F.collect_list(F.when(wrong, F.struct("response", "n")))).cast("map<string,bigint>").alias("wrong_answers"))
 
 
 def _param(params: Column, key: str) -> Column:
@@ -116,19 +109,17 @@ def share_items(events: DataFrame) -> DataFrame:
 
 def content_popularity(events: DataFrame, registry: DataFrame) -> DataFrame:
     sh = share_items(events).where(F.col("transfers").isNotNull())
-    shares = sh.select("mid", "ets", "channel", "content_id",
+    shares = sh.select("tags", "ets", "channel", "content_id",
                        (F.col("transfers") == 0).cast("int").alias("download"),
                        (F.col("transfers") >= 1).cast("int").alias("sideload"),
                        F.lit(0).alias("comment"), F.lit(None).cast("double").alias("rating"))
     fb = events.where((F.col("eid") == "FEEDBACK") & (F.col("object_type") == "Content"))
-    feedback = fb.select("mid", "ets", "channel", F.col("object_id").alias("content_id"),
+    feedback = fb.select("tags", "ets", "channel", F.col("object_id").alias("content_id"),
                          F.lit(0).alias("download"), F.lit(0).alias("sideload"),
                          (F.coalesce(F.trim(F.col("edata.comments")), F.lit("")) != "").cast("int").alias("comment"),
                          F.when(F.col("edata.rating") > 0, F.col("edata.rating")).alias("rating"))
     rows = shares.unionByName(feedback).withColumn("day", local_day(F.col("ets").cast("long")))
-    src = events.where(F.col("eid").isin("SHARE", "FEEDBACK")).select("mid", "tags")
-    tags = with_all_tag(rows.select("mid").distinct(), "mid", valid_tag_rows(src, "mid", registry))
-    rows = rows.join(tags, "mid")
+    rows = by_tag(rows, registry)
     aggs = [F.sum("download").alias("downloads"), F.sum("sideload").alias("sideloads"),
             F.sum("comment").alias("comments"), F.count("rating").alias("ratings"),
             r2(F.avg("rating")).alias("avg_rating")]
@@ -137,6 +128,18 @@ def content_popularity(events: DataFrame, registry: DataFrame) -> DataFrame:
                     "comments", "ratings", "avg_rating")
 
 
+def content_sideloading(events: DataFrame) -> DataFrame:
+    """Per content: downloads, sideloads and how far it was passed on from device
+    to device. An item's ``transfers`` counts the devices before this one; the
+    depth is the mean over origins of the longest chain from each."""
+    items = share_items(events).where(F.col("content_id").isNotNull() & F.col("transfers").isNotNull())
+    origins = items.groupBy("content_id", "origin_id").agg(
+        F.count_if(F.col("transfers") == 0).alias("downloads"), F.count_if(F.col("transfers") >= 1).alias("sideloads"),
+        F.max("transfers").alias("depth"))
+    return origins.groupBy("content_id").agg(F.sum("downloads").alias("downloads"), F.sum("sideloads").alias("sideloads"),
+                                             r2(F.avg("depth")).alias("avg_depth"))
+
+
 def lifecycle_audit_counts(events: DataFrame) -> DataFrame:
     a = events.where(F.col("eid") == "AUDIT")
     return (a.groupBy(local_day(F.col("ets").cast("long")).alias("day"), "channel",

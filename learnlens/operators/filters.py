@@ -50,7 +50,7 @@ def predicate(df: DataFrame, field: str, op: str, value=None) -> Column:
         return c.isNotNull() & (c != F.lit(value))
     if op in ("IN", "NIN"):
         if value is None:
-            return F.lit(op == "NIN")
+            return F.lit(False)
         vals = list(value)
         if is_array:
             inside = F.lit(True)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from learnlens.functions.time import r2, ratio
 from learnlens.operators.sessionize import active_gap_ms, sessionize
+from learnlens.state import upsert
 
 PLAY_KEYS = ("channel", "uid", "sid", "ver")
 IDLE_MS = 600_000
@@ -152,8 +153,8 @@ def learner_activity(sessions: DataFrame, top_k: int = 5) -> DataFrame:
     """Per learner snapshot over play sessions."""
     s = sessions.where(F.trim(F.col("uid")) != "")
     w = Window.partitionBy("uid").orderBy("session_start", "session_end", "session_id")
-    s = s.withColumn("_gap", F.greatest(
-        (F.lead("session_start").over(w) - F.col("session_end")) / 1000.0, F.lit(0.0)))
+    until_next = F.lead("session_start").over(w) - F.col("session_end")
+    s = s.withColumn("_gap", F.when(until_next.isNotNull(), F.greatest(until_next / 1000.0, F.lit(0.0))))
     base = s.groupBy("uid").agg(
         F.count("*").alias("sessions"),
         r2(F.avg("time_spent")).alias("mean_ts"),
@@ -214,17 +215,12 @@ def device_content_usage(sessions: DataFrame) -> DataFrame:
     )
 
 
-def merge_device_content_usage(state: DataFrame, batch: DataFrame) -> DataFrame:
-    """Upsert a batch into stored device-content state: counts add, first and
-    last play keep the min and max; keys only in one side pass through."""
-    keys = ["did", "content_id"]
-    both = state.unionByName(batch)
-    return both.groupBy(*keys).agg(
-        F.min("first_play").alias("first_play"),
-        F.max("last_play").alias("last_play"),
-        r2(F.sum("total_ts")).alias("total_ts"),
-        F.sum("sessions").alias("sessions"),
-        F.sum("interactions").alias("interactions"),
-        F.sum("group_sessions").alias("group_sessions"),
-        F.sum("individual_sessions").alias("individual_sessions"),
-    )
+def merge_device_content_usage(state: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Merge a batch into stored device-content state: counts add, first and
+    last play keep the min and max, and other columns of the state stay."""
+    if state is None:
+        return batch
+    add = lambda a, b: a + b
+    return upsert(state, batch, ["did", "content_id"], {
+        "first_play": F.least, "last_play": F.greatest, "total_ts": lambda a, b: r2(a + b),
+        **dict.fromkeys(("sessions", "interactions", "group_sessions", "individual_sessions"), add)})

@@ -8,8 +8,7 @@ events are split into fixed event-time buckets; the window runs per
 the open session across bucket edges.  Only the summary (one row per key and
 bucket) is ordered per key.
 
-The result has, per event: ``_prev_<c>`` values of the previous event of the
-key, ``_gap_ms`` to it, ``_new`` (starts a session), and ``session_start_ms``,
+The result has, per event: ``_gap_ms`` to the previous event of the key, ``_new`` (starts a session), and ``session_start_ms``,
 ``session_start_mid`` and ``session_id`` of its session.
 """
 
@@ -40,60 +39,41 @@ def sessionize(
     """Assign sessions per key in (ets_ms, mid) order.
 
     ``boundary(prev)`` returns a boolean column: true when the current event
-    starts a new session; ``prev(name)`` gives the previous event's value of a
-    carried column (``ets_ms``, ``mid`` and ``carry``).  The first event of a
-    key always starts a session.  ``ets_ms`` must be non-null.
+    starts a new session; ``prev(name)`` gives the previous event's value.  It
+    may read ``ets_ms``, ``mid`` and the ``carry`` columns of both events.  The
+    first event of a key always starts a session.  ``ets_ms`` must be non-null.
     """
-    keys = list(keys)
     fk = [f"_k{i}" for i in range(len(keys))]
     cols = ["ets_ms", "mid"] + [c for c in carry if c not in ("ets_ms", "mid")]
-    df = events
-    for k, f in zip(keys, fk):
-        df = df.withColumn(f, _fill(k))
-    df = df.withColumn("_b", F.floor(F.col("ets_ms") / F.lit(bucket_ms)))
-
+    df = events.withColumns({f: _fill(k) for k, f in zip(keys, fk)}) \
+        .withColumn("_b", F.floor(F.col("ets_ms") / F.lit(bucket_ms)))
     part = fk + ["_b"]
     wb = Window.partitionBy(*part).orderBy("ets_ms", "mid")
-    df = df.withColumn("_rn", F.row_number().over(wb))
-    for c in cols:
-        df = df.withColumn(f"_lag_{c}", F.lag(c).over(wb))
-
-    # Last event of each bucket, handed to the first event of the next bucket.
-    last = (df.groupBy(*part)
-            .agg(F.max_by(F.struct(*cols), F.struct("ets_ms", "mid")).alias("_last")))
+    df = df.withColumn("_before", F.lag(F.struct(*cols)).over(wb))
+    starts = lambda before: F.coalesce(boundary(lambda c: before[c]), F.lit(False))
+    mark = F.struct("ets_ms", "mid")
+    inside = F.when(F.col("_before").isNotNull() & starts(F.col("_before")), mark)
+
+    # One row per bucket: its first event is judged against the last one of the
+    # bucket before, and the session open at its end is handed on.
+    ends = df.groupBy(*part).agg(F.min_by(F.struct(*cols), mark).alias("_first"), F.max_by(F.struct(*cols), mark).alias("_last"),
+                                 F.max(inside).alias("_inside"))
     wk = Window.partitionBy(*fk).orderBy("_b")
-    last = last.select(*part, F.lag("_last").over(wk).alias("_edge"))
-    df = df.join(last, part, "left")
-    for c in cols:
-        df = df.withColumn(
-            f"_prev_{c}",
-            F.when(F.col("_rn") == 1, F.col("_edge")[c]).otherwise(F.col(f"_lag_{c}")))
-
-    def prev(c: str) -> Column:
-        return F.col(f"_prev_{c}")
-
-    df = df.withColumn(
-        "_new", F.col("_prev_ets_ms").isNull() | F.coalesce(boundary(prev), F.lit(False)))
-    df = df.withColumn("_gap_ms", F.col("ets_ms") - F.col("_prev_ets_ms"))
-
-    # Session start: the latest boundary at or before each event.  Inside a
-    # bucket a running frame finds it; otherwise it comes from earlier buckets.
-    mark = F.when(F.col("_new"), F.struct("ets_ms", "mid"))
-    run = wb.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    df = df.withColumn("_in", F.last(mark, ignorenulls=True).over(run))
-    starts = df.groupBy(*part).agg(F.max(mark).alias("_lb"))
-    before = wk.rowsBetween(Window.unboundedPreceding, -1)
-    starts = starts.select(*part, F.last("_lb", ignorenulls=True).over(before).alias("_carry"))
-    df = df.join(starts, part, "left")
-    start = F.coalesce(F.col("_in"), F.col("_carry"))
-    df = (df.withColumn("session_start_ms", start["ets_ms"])
-            .withColumn("session_start_mid", start["mid"]))
-    df = df.withColumn(
-        "session_id",
-        F.concat_ws("\u0001", *[F.col(f) for f in fk],
-                    F.col("session_start_ms").cast("string"), F.col("session_start_mid")))
-    drop = fk + ["_b", "_rn", "_edge", "_in", "_carry"] + [f"_lag_{c}" for c in cols]
-    return df.drop(*drop)
+    ends = ends.select(*part, "_first.*", "_inside", F.lag("_last").over(wk).alias("_edge"))
+    ends = ends.withColumn("_enters", F.when(F.col("_edge").isNull() | starts(F.col("_edge")), mark))
+    known = F.last(F.coalesce("_inside", "_enters"), ignorenulls=True).over(wk.rowsBetween(Window.unboundedPreceding, -1))
+    ends = ends.select(*part, "_edge", F.col("_enters").isNotNull().alias("_enters_new"), F.coalesce("_enters", known).alias("_open"))
+
+    latest = F.last(inside, ignorenulls=True).over(wb.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    df = df.withColumns({"_starts": inside.isNotNull(), "_latest": latest}).join(ends, part)
+    first = F.col("_before").isNull()
+    start = F.coalesce("_latest", "_open")
+    df = df.withColumns({
+        "_new": F.when(first, F.col("_enters_new")).otherwise(F.col("_starts")),
+        "_gap_ms": F.col("ets_ms") - F.coalesce("_before", "_edge")["ets_ms"],
+        "session_start_ms": start["ets_ms"], "session_start_mid": start["mid"]})
+    df = df.withColumn("session_id", F.concat_ws("\u0001", *fk, F.col("session_start_ms").cast("string"), "session_start_mid"))
+    return df.drop(*fk, "_b", "_before", "_starts", "_latest", "_edge", "_enters_new", "_open")
 
 
 def active_gap_ms(idle_ms: int = 600_000) -> Column:

@@ -28,6 +28,13 @@ def with_all_tag(ids: DataFrame, id_col: str, tag_rows: DataFrame) -> DataFrame:
     return tag_rows.unionByName(ids.select(id_col, F.lit(ALL).alias("tag")))
 
 
+def by_tag(rows: DataFrame, registry: DataFrame) -> DataFrame:
+    """Each row once per registered active tag in its ``tags``, and once as ``all``."""
+    known = active_tags(registry).union(registry.sparkSession.range(1).select(F.lit(ALL))).distinct()
+    own = F.array_union(F.coalesce("tags", F.array()), F.array(F.lit(ALL)))
+    return rows.withColumn("tag", F.explode(own)).join(known, "tag", "left_semi")
+
+
 def registered_tag_filter(events: DataFrame, registry: DataFrame) -> DataFrame:
     """Per message id, the sorted distinct registered active tags of all its
     copies; an empty array when none."""

@@ -89,9 +89,10 @@ def lsa_vectors(weights: DataFrame, topics: int = 15) -> DataFrame:
 
 def lda_vectors(tokens: DataFrame, topics: int = 20, passes: int = 20, seed: int = 7) -> DataFrame:
     docs = tokens.select("content_id", F.concat("text_tokens", "tag_tokens").alias("words"))
-    cv = CountVectorizer(inputCol="words", outputCol="tf", minDF=1.0).fit(docs)
+    different = docs.select(F.explode("words").alias("word")).distinct().count()
+    cv = CountVectorizer(inputCol="words", outputCol="tf", minDF=1.0, vocabSize=max(1, different)).fit(docs)
     counted = cv.transform(docs)
-    lda = LDA(k=topics, maxIter=passes, seed=seed, featuresCol="tf", optimizer="online")
+    lda = LDA(k=topics, maxIter=passes, seed=seed, featuresCol="tf", optimizer="online", subsamplingRate=1.0)
     model = lda.fit(counted)
     return model.transform(counted).select("content_id", vector_to_array("topicDistribution").alias("vector"))
 
@@ -100,7 +101,10 @@ def doc_vectors(tokens: DataFrame, size: int = 50, window: int = 8, seed: int =
     """Mean Word2Vec vector of each document's tokens (a stand-in for
     paragraph vectors, which MLlib lacks)."""
     docs = tokens.select("content_id", F.concat("text_tokens", "tag_tokens").alias("words"))
-    w2v = Word2Vec(vectorSize=size, windowSize=window, minCount=1, seed=seed, inputCol="words", outputCol="v")
+    longest = docs.agg(F.max(F.size("words"))).first()[0] or 1
+    # Each partition trains on its own texts; their vectors are then averaged.
+    w2v = Word2Vec(vectorSize=size, windowSize=window, minCount=1, seed=seed, inputCol="words", outputCol="v",
+                   maxSentenceLength=max(1, longest), numPartitions=max(1, docs.rdd.getNumPartitions()))
     model = w2v.fit(docs)
     return model.transform(docs).select("content_id", vector_to_array("v").alias("vector"))
 

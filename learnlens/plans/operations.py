@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from learnlens.operators import devices, filters, learner, logs, play
 from learnlens.plans.usage import events
+from learnlens.runtime import new_folder
 from learnlens.sources.tables import load_telemetry, read_table
+from learnlens.state import apply_once
 
 
 def api_usage(spark: SparkSession, base: str) -> DataFrame:
@@ -27,20 +29,21 @@ def device_summary(spark: SparkSession, base: str) -> DataFrame:
         "did", "channel", "total_ts", "app_launches", "plays", "contents", "downloads", "qr_scans", "qr_success")
 
 
-def device_profile(spark: SparkSession, base: str) -> DataFrame:
-    s = devices.device_summary(events(spark, base))
-    return devices.device_profile(devices.device_profile_partial(s, "batch")).select(
-        "did", "channel", "first_access", "last_access", "total_ts", "app_launches", "avg_ts")
+def device_profile(spark: SparkSession, base: str, path: str | None = None, batch_id: str = "first") -> DataFrame:
+    """Merge the folder's telemetry, as one batch, into the profiles stored at ``path``."""
+    summary = devices.device_summary(events(spark, base))
+    return apply_once(spark, path or new_folder(spark, "device-profile"), batch_id, lambda state: devices.device_profile(state, summary))
 
 
 def device_specification(spark: SparkSession, base: str) -> DataFrame:
     return devices.device_specification(events(spark, base))
 
 
-def learner_proficiency(spark: SparkSession, base: str) -> DataFrame:
+def learner_proficiency(spark: SparkSession, base: str, path: str | None = None, batch_id: str = "first") -> DataFrame:
+    """Merge the folder's answers, as one batch, into the proficiency stored at ``path``."""
     ev = learner.proficiency_evidence(play.item_responses(events(spark, base)),
                                       read_table(spark, base, "assessment_items"))
-    return learner.learner_proficiency(ev)
+    return apply_once(spark, path or new_folder(spark, "proficiency"), batch_id, lambda state: learner.learner_proficiency(ev, state))
 
 
 def status_durations(spark: SparkSession, base: str) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from learnlens.operators import cubes, devices, exports, ingest, play, reports
 from learnlens.plans import usage
+from learnlens.runtime import new_folder, store
 from learnlens.sources import landing
 from learnlens.sources.tables import load_telemetry, read_table, unique_events
 
@@ -70,26 +71,16 @@ def products_from_scan(events: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def run_products(spark: SparkSession, base: str) -> DataFrame:
-    """Row count per product over one scan filtered to the learner app."""
-    ev = unique_events(load_telemetry(spark, base)).where(F.trim(F.col("app_id")) == LEARNER_APP)
-    counts = [df.agg(F.lit(name).alias("product"), F.count("*").alias("rows"))
-              for name, df in products_from_scan(ev).items()]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
-
-
-def run_products_to_sinks(spark: SparkSession, base: str, out: str) -> DataFrame:
-    """Persist the filtered scan once, write each product and return the row
-    counts (written once per run next to the products)."""
-    ev = unique_events(load_telemetry(spark, base)).where(F.trim(F.col("app_id")) == LEARNER_APP).persist()
+def run_products(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Read the learner app's events once, write each product under ``out``, and
+    return how many rows each has, counted while they were written."""
+    out = out or new_folder(spark, "products")
+    events = store(unique_events(load_telemetry(spark, base)).where(F.trim(F.col("app_id")) == LEARNER_APP), "learner-events")
     rows = []
-    for name, df in products_from_scan(ev).items():
-        df.write.mode("overwrite").parquet(f"{out}/{name}")
-        rows.append((name, spark.read.parquet(f"{out}/{name}").count()))
-    ev.unpersist()
+    for name, df in products_from_scan(events).items():
+        written = Observation(name)
+        df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(f"{out}/{name}")
+        rows.append((name, written.get["rows"]))
     counts = spark.createDataFrame(rows, "product string, rows bigint")
     counts.coalesce(1).write.mode("overwrite").json(f"{out}/_counts")
     return counts

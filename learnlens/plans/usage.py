@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from learnlens.operators import cubes, launch, play
-from learnlens.runtime import materialize
 from learnlens.operators.tags import registered_tag_filter
+from learnlens.runtime import materialize, new_folder
 from learnlens.sources.tables import load_telemetry, read_table, unique_events
+from learnlens.state import apply_once
 
 
 def events(spark: SparkSession, base: str) -> DataFrame:
@@ -49,8 +50,11 @@ def device_play_profile(spark: SparkSession, base: str) -> DataFrame:
     return play.device_play_profile(_play(spark, base)[1])
 
 
-def device_content_usage(spark: SparkSession, base: str) -> DataFrame:
-    return play.device_content_usage(_play(spark, base)[1])
+def device_content_usage(spark: SparkSession, base: str, path: str | None = None, batch_id: str = "first") -> DataFrame:
+    """Merge the folder's play sessions, as one batch, into the state stored at ``path``."""
+    batch = play.device_content_usage(_play(spark, base)[1])
+    return apply_once(spark, path or new_folder(spark, "device-content"), batch_id,
+                      lambda state: play.merge_device_content_usage(state, batch))
 
 
 def content_stages(spark: SparkSession, base: str) -> DataFrame:
@@ -76,6 +80,10 @@ def content_popularity(spark: SparkSession, base: str) -> DataFrame:
     return cubes.content_popularity(events(spark, base), read_table(spark, base, "registered_tags"))
 
 
+def content_sideloading(spark: SparkSession, base: str) -> DataFrame:
+    return cubes.content_sideloading(events(spark, base))
+
+
 def lifecycle_audit_counts(spark: SparkSession, base: str) -> DataFrame:
     return cubes.lifecycle_audit_counts(events(spark, base))
 
@@ -103,7 +111,7 @@ def launch_usage(spark: SparkSession, base: str) -> DataFrame:
 
 
 def app_screen_visits(spark: SparkSession, base: str) -> DataFrame:
-    return launch.app_screen_visits(_launch(spark, base)[0])
+    return launch.app_screen_visits(launch.launch_session_events(events(spark, base)))
 
 
 def device_usage(spark: SparkSession, base: str) -> DataFrame:

@@ -54,11 +54,16 @@ def materialize(df):
     return df.checkpoint(eager=True)
 
 
+def new_folder(spark: SparkSession, label: str) -> str:
+    """The path of a folder under the shared one that does not exist yet."""
+    return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex}"
+
+
 def store(df, label: str):
     """Write ``df`` as Parquet to a new folder under the shared one and read it
     back: later branches read only the columns that they need, and a lost
     executor costs none of the work before."""
     spark = df.sparkSession
-    path = f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex}"
+    path = new_folder(spark, label)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
