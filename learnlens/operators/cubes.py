@@ -39,7 +39,9 @@ def sessions_by_tag(sessions: DataFrame, registry: DataFrame) -> DataFrame:
     return by_tag(sessions, registry).withColumn("day", local_day(F.col("session_end")))
 
 
-def _cube(df: DataFrame, base: Sequence[str], sets: Sequence[Sequence[str]], aggs: list[Column]) -> DataFrame:
+def cube(df: DataFrame, base: Sequence[str], sets: Sequence[Sequence[str]], aggs: list[Column]) -> DataFrame:
+    """Aggregates per ``base`` and each of ``sets``. Dimensions outside a set read
+    ``all``, and their column ``_g_<dimension>`` is 1."""
     dims = sorted({c for s in sets for c in s})
     gsets = [[*base, *s] for s in sets]
     g = df.groupingSets(gsets, *base, *dims).agg(*aggs, *[F.grouping(d).alias(f"_g_{d}") for d in dims])
@@ -55,7 +57,7 @@ def content_usage(tagged: DataFrame) -> DataFrame:
             F.count("*").alias("total_sessions"),
             F.sum("interact_count").alias("total_interactions"),
             F.count_distinct("did").alias("devices")]
-    c = _cube(tagged, base, [["content_id"], []], aggs)
+    c = cube(tagged, base, [["content_id"], []], aggs)
     return usage_ratios(c).select(
         "day", "app_id", "channel", "content_id", "tag", "total_ts", "total_sessions",
         "avg_ts_session", "total_interactions", "avg_interactions_min", "devices")
@@ -63,13 +65,16 @@ def content_usage(tagged: DataFrame) -> DataFrame:
 
 def usage_summary(tagged: DataFrame) -> DataFrame:
     base = ["day", "app_id", "channel", "tag"]
+    # The distinct counts copy each row several times, so sum up equal rows first.
+    tagged = tagged.groupBy(*base, "uid", "content_id", "did").agg(
+        exact_sum_2dp(F.col("time_spent")).alias("time_spent"), F.count("*").alias("sessions"), F.sum("interact_count").alias("interact_count"))
     aggs = [exact_sum_2dp(F.col("time_spent")).alias("total_ts"),
-            F.count("*").alias("total_sessions"),
+            F.sum("sessions").alias("total_sessions"),
             F.sum("interact_count").alias("total_interactions"),
             F.count_distinct("did").alias("devices"),
             F.count_distinct("uid").alias("_users"),
             F.count_distinct("content_id").alias("_contents")]
-    c = _cube(tagged, base, [["uid", "content_id"], ["uid"], ["content_id"], []], aggs)
+    c = cube(tagged, base, [["uid", "content_id"], ["uid"], ["content_id"], []], aggs)
     c = (c.withColumn("users", F.when(F.col("_g_uid") == 1, F.col("_users")).otherwise(F.lit(0)))
           .withColumn("contents", F.when(F.col("_g_content_id") == 1, F.col("_contents")).otherwise(F.lit(0))))
     return usage_ratios(c).select(
@@ -123,7 +128,7 @@ def content_popularity(events: DataFrame, registry: DataFrame) -> DataFrame:
     aggs = [F.sum("download").alias("downloads"), F.sum("sideload").alias("sideloads"),
             F.sum("comment").alias("comments"), F.count("rating").alias("ratings"),
             r2(F.avg("rating")).alias("avg_rating")]
-    c = _cube(rows, ["day", "channel", "tag"], [["content_id"], []], aggs)
+    c = cube(rows, ["day", "channel", "tag"], [["content_id"], []], aggs)
     return c.select("day", "channel", "content_id", "tag", "downloads", "sideloads",
                     "comments", "ratings", "avg_rating")
 

@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from learnlens.operators import cubes, launch, play
+from learnlens.operators import cubes, launch, play, workflow
 from learnlens.operators.tags import registered_tag_filter
-from learnlens.runtime import materialize, new_folder
+from learnlens.runtime import materialize, new_folder, store
 from learnlens.sources.tables import load_telemetry, read_table, unique_events
 from learnlens.state import apply_once
 
@@ -80,6 +80,15 @@ def content_popularity(spark: SparkSession, base: str) -> DataFrame:
     return cubes.content_popularity(events(spark, base), read_table(spark, base, "registered_tags"))
 
 
+def workflow_summary(spark: SparkSession, base: str) -> DataFrame:
+    return workflow.workflow_sessions(events(spark, base)).drop("tags")
+
+
+def workflow_usage(spark: SparkSession, base: str) -> DataFrame:
+    sessions = store(workflow.workflow_sessions(events(spark, base)).drop("pages"), "workflows")
+    return workflow.workflow_usage(sessions, read_table(spark, base, "registered_tags"))
+
+
 def content_sideloading(spark: SparkSession, base: str) -> DataFrame:
     return cubes.content_sideloading(events(spark, base))
 
