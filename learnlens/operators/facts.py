@@ -18,6 +18,8 @@ from learnlens.functions.time import (day_code, local_day, month_code, period_la
                                       ratio, week_code)
 from learnlens.operators.cubes import exact_sum_2dp
 from learnlens.operators.tags import ALL
+from learnlens.runtime import store
+from learnlens.state import finished
 
 USAGE_KEYS = ["app_id", "channel", "content_id", "tag"]
 
@@ -236,17 +238,19 @@ def write_views(views: DataFrame, path: str) -> None:
     views.write.mode("overwrite").partitionBy("window", "content_id").parquet(path)
 
 
-def days_between(start: str, end: str) -> list[dt.date]:
-    a, b = dt.date.fromisoformat(start), dt.date.fromisoformat(end)
-    return [a + dt.timedelta(days=i) for i in range((b - a).days + 1)]
-
-
-def backfill_days(product: DataFrame, start: str, end: str, path: str | None = None) -> DataFrame:
-    """Rows of a day-keyed product in [start, end]; when ``path`` is given they
-    replace only those days' folders (dynamic partition overwrite), so a rerun
-    or restart rewrites the same days and leaves other days alone."""
-    rows = product.where(F.col("day").between(F.to_date(F.lit(start)), F.to_date(F.lit(end))))
-    if path is not None:
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day").parquet(path))
-    return rows
+def backfill_days(product: DataFrame, start: str, end: str, path: str) -> DataFrame:
+    """Write a day-keyed product day by day, from ``start`` to ``end``, to ``path/day=<day>``,
+    and return what is stored for those days.
+
+    A day is finished once its folder has ``_SUCCESS``; a restart goes on with the first
+    unfinished one. Days without rows are finished too. To redo days, take a new path."""
+    spark = product.sparkSession
+    first, last = dt.date.fromisoformat(start), dt.date.fromisoformat(end)
+    folders = {first + dt.timedelta(days=i): f"{path}/day={first + dt.timedelta(days=i)}" for i in range((last - first).days + 1)}
+    done = {folder.rsplit("=", 1)[1] for folder in finished(spark, f"{path}/day=*")}
+    todo = {day: folder for day, folder in folders.items() if str(day) not in done}
+    if todo:
+        rows = store(product.where(F.col("day").between(min(todo), max(todo))), "backfill")
+        for day, folder in todo.items():
+            rows.where(F.col("day") == F.lit(day)).drop("day").write.mode("overwrite").parquet(folder)
+    return spark.read.schema(product.schema).option("basePath", path).parquet(*folders.values()).select(*product.columns)

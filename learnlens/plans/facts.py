@@ -10,6 +10,7 @@ from learnlens.functions.time import r2
 from learnlens.operators import cubes, facts, launch, play
 from learnlens.operators.tags import ALL, valid_tag_rows, with_all_tag
 from learnlens.plans import usage
+from learnlens.runtime import new_folder
 from learnlens.sources.tables import read_table
 
 AS_OF = "2027-01-18"
@@ -86,6 +87,6 @@ def precomputed_views(spark: SparkSession, base: str) -> DataFrame:
     return facts.precomputed_views(_facts(spark, base), AS_OF)
 
 
-def backfill(spark: SparkSession, base: str) -> DataFrame:
-    rows = facts.backfill_days(usage.content_usage(spark, base), "2026-12-01", "2026-12-10")
+def backfill(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    rows = facts.backfill_days(usage.content_usage(spark, base), "2026-12-01", "2026-12-10", path or new_folder(spark, "backfill"))
     return rows.select("day", "app_id", "channel", "content_id", "tag", "total_ts", "total_sessions")

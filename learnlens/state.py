@@ -16,11 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """Files and folders whose paths match ``pattern``."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return [f.getPath().toString() for f in found or []]
+
+
 def finished(spark: SparkSession, pattern: str) -> list[str]:
     """Folders that match ``pattern`` and whose writing ended well."""
-    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
-    found = marker.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marker)
-    return [f.getPath().getParent().toString() for f in found or []]
+    return [marker.rsplit("/", 1)[0] for marker in matching(spark, f"{pattern}/_SUCCESS")]
 
 
 def apply_once(spark: SparkSession, path: str, batch_id: str, merge: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
