@@ -56,7 +56,7 @@ def source_targets(sizes: DataFrame, weights=WEIGHTS, tilts=TILTS, passes: int =
 def position_of(share: Column, tilt: Column) -> Column:
     """The training time by which a source has given ``share`` of its words."""
     flat = 1 - tilt
-    return F.when(F.abs(tilt) < 1e-9, share).otherwise((F.sqrt(flat * flat + 4 * tilt * share) - flat) / (2 * tilt))
+    return F.when(F.abs(tilt) < 1e-9, share).otherwise(F.abs((F.sqrt(flat * flat + 4 * tilt * share) - flat) / (2 * tilt)))
 
 
 def mix_sources(docs: DataFrame, weights=WEIGHTS, tilts=TILTS, passes: int = 3, block_rows: int = 4096) -> DataFrame:
