@@ -21,6 +21,8 @@ from learnlens.operators.tags import ALL
 from learnlens.runtime import store
 from learnlens.state import finished
 
+#: Size of the sketches that count devices: 2 ** 14 registers, a standard error of 0.8 %.
+SKETCH_BITS = 14
 USAGE_KEYS = ["app_id", "channel", "content_id", "tag"]
 
 
@@ -73,7 +75,7 @@ def device_sketches(sessions: DataFrame, batch_id: str) -> DataFrame:
     s = sessions.withColumn("day", local_day(F.col("session_end")))
     p = explode_periods(s.select("day", "content_id", "did"))
     return (p.where(F.col("did").isNotNull()).groupBy("grain", "period", "content_id")
-            .agg(F.hll_sketch_agg("did").alias("sketch")).withColumn("batch_id", F.lit(batch_id)))
+            .agg(F.hll_sketch_agg("did", SKETCH_BITS).alias("sketch")).withColumn("batch_id", F.lit(batch_id)))
 
 
 def distinct_device_estimates(sketches: DataFrame) -> DataFrame:
