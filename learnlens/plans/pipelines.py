@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from learnlens.operators import cubes, devices, exports, ingest, play, reports
+from learnlens.operators import cubes, devices, exports, funnels, ingest, play, reports
 from learnlens.plans import usage
 from learnlens.runtime import new_folder, store
 from learnlens.sources import landing
@@ -37,6 +37,14 @@ def learner_profile(spark: SparkSession, base: str) -> DataFrame:
     return ingest.learner_profile(_lines(spark, base))
 
 
+def discovery_funnel(spark: SparkSession, base: str) -> DataFrame:
+    return funnels.discovery_funnels(landing.landing_events(_lines(spark, base)))
+
+
+def funnel_rollup(spark: SparkSession, base: str) -> DataFrame:
+    return funnels.funnel_rollup(discovery_funnel(spark, base))
+
+
 def device_location(spark: SparkSession, base: str) -> DataFrame:
     return ingest.device_location(_lines(spark, base))
 
