@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnlens.operators import bodies, catalog, graph, text
+from learnlens.operators import bodies, catalog, graph, snapshots, text
 from learnlens.sources.tables import read_table
 
 
@@ -135,3 +135,25 @@ def content_similarity(spark: SparkSession, base: str) -> DataFrame:
 def creation_recommendations(spark: SparkSession, base: str) -> DataFrame:
     from learnlens.operators import affinity
     return affinity.creation_recommendations(author_affinity(spark, base), _t(spark, base, "content"))
+
+
+def snapshot_periods(spark: SparkSession, base: str) -> DataFrame:
+    history = snapshots.concept_history(_t(spark, base, "content"), _t(spark, base, "graph_nodes"))
+    return snapshots.snapshot_periods(history, ["concept_id"], ["total", "published"])
+
+
+def asset_snapshot(spark: SparkSession, base: str) -> DataFrame:
+    parsed = _parsed(spark, base)
+    return snapshots.asset_snapshot(_t(spark, base, "graph_nodes"), bodies.content_assets(parsed), bodies.content_element_counts(parsed),
+                                    _t(spark, base, "content"), _t(spark, base, "assessment_items"))
+
+
+def plugin_snapshot(spark: SparkSession, base: str) -> DataFrame:
+    used = bodies.content_element_counts(_parsed(spark, base)).select(
+        F.col("content_id").alias("user"), F.explode(F.map_keys("plugins")).alias("id"), F.lit("content").alias("what"))
+    return snapshots.node_use(_t(spark, base, "graph_nodes"), "Plugin", used).drop("items")
+
+
+def template_snapshot(spark: SparkSession, base: str) -> DataFrame:
+    used = lambda table, what: _t(spark, base, table).select(F.col("identifier").alias("user"), F.col("template_id").alias("id"), F.lit(what).alias("what"))
+    return snapshots.node_use(_t(spark, base, "graph_nodes"), "Template", used("content", "content").union(used("assessment_items", "item")))
