@@ -12,10 +12,10 @@ from pyspark.sql.types import ArrayType
 
 from learnlens.functions.time import local_day, r2
 from learnlens.operators.tags import ALL
+from learnlens.runtime import store
 
 COUNTABLE_TYPES = ["Story", "Game", "Collection", "Worksheet"]
 COUNTABLE_STATUS = ["Draft", "Review", "Live"]
-PUBLISHED_TYPES = ["Story", "Worksheet", "Collection", "Game"]
 
 
 def countable(content: DataFrame) -> DataFrame:
@@ -124,7 +124,7 @@ def catalog_coverage(content: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def published_catalog(content: DataFrame) -> DataFrame:
-    return content.where((F.col("status") == "Live") & F.col("content_type").isin(PUBLISHED_TYPES)
+    return content.where((F.col("status") == "Live") & F.col("content_type").isin(COUNTABLE_TYPES)
                          & F.col("last_published_on").isNotNull() & F.col("download_url").isNotNull())
 
 
@@ -193,11 +193,14 @@ def textbook_snapshot(content: DataFrame, relations: DataFrame, max_depth: int =
              .select(F.col("start_id").alias("node"), F.col("end_id").alias("child")).distinct())
     frontier = books.select(F.col("identifier").alias("textbook_id"), F.col("identifier").alias("node"),
                             F.lit(1).cast("long").alias("paths"))
-    found = None
+    found = frontier.limit(0)
     for _ in range(max_depth):
-        frontier = (frontier.join(edges, "node")
-                    .groupBy("textbook_id", F.col("child").alias("node")).agg(F.sum("paths").alias("paths")))
-        found = frontier if found is None else found.unionByName(frontier)
+        # Stored, so that a level is computed once and not again for each level below it.
+        frontier = store(frontier.join(edges, "node").groupBy("textbook_id", F.col("child").alias("node"))
+                         .agg(F.sum("paths").alias("paths")), "textbook-level")
+        if frontier.isEmpty():
+            break
+        found = found.unionByName(frontier)
     desc = found.groupBy("textbook_id", "node").agg(F.sum("paths").alias("paths"))
     types = content.select(F.col("identifier").alias("node"), F.col("content_type").alias("ctype"))
     d = desc.join(types, "node", "left")

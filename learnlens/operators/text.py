@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from learnlens.operators.filters import sort_events
+from learnlens.runtime import store
 
 
 def english_stop_words() -> list[str]:
@@ -61,30 +62,24 @@ def _unit(c: Column) -> Column:
 
 def lsa_vectors(weights: DataFrame, topics: int = 15) -> DataFrame:
     """Truncated SVD of the document-term TF-IDF matrix (distributed
-    ``RowMatrix.computeSVD``); documents are projected on the top right
-    singular vectors by a join and scaled to unit length."""
+    ``IndexedRowMatrix.computeSVD``), with documents scaled to unit length."""
     from pyspark.mllib.linalg import Vectors as OldVectors
-    from pyspark.mllib.linalg.distributed import RowMatrix
-
-    spark = weights.sparkSession
-    vocab = sort_events(weights.select("token").distinct(), [F.col("token")])
-    vocab = vocab.select("token", (F.col("position") - 1).alias("tid"))
-    vocab = vocab.cache()
-    v = vocab.count()
-    w = weights.join(vocab, "token")
-    rows = (w.groupBy("content_id").agg(F.array_sort(F.collect_list(F.struct("tid", "weight"))).alias("e"))
-            .rdd.map(lambda r: OldVectors.sparse(v, [x[0] for x in r["e"]], [x[1] for x in r["e"]])))
-    k = min(topics, max(v, 1))
-    svd = RowMatrix(rows).computeSVD(k, computeU=False)
-    vm = svd.V.toArray()
-    basis = spark.createDataFrame(
-        [(i, [float(x) for x in vm[i]]) for i in range(vm.shape[0])], "tid long, v array<double>")
-    proj = (w.join(basis, "tid")
-            .select("content_id", F.posexplode("v").alias("topic", "x"), "weight")
-            .groupBy("content_id", "topic").agg(F.sum(F.col("x") * F.col("weight")).alias("x")))
-    vec = proj.groupBy("content_id").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("topic", "x"))), lambda s: s["x"]).alias("v"))
-    return vec.select("content_id", _unit(F.col("v")).alias("vector"))
+    from pyspark.mllib.linalg.distributed import IndexedRow, IndexedRowMatrix
+
+    weights = store(weights, "weights")
+    number = lambda column: store(sort_events(weights.select(column).distinct(), [F.col(column)]).select(column, (F.col("position") - 1).alias(f"{column}_at")), column)
+    tokens, documents = number("token"), number("content_id")
+    size = tokens.count()
+    if not size:
+        return weights.select("content_id", F.array().cast("array<double>").alias("vector"))
+    rows = weights.join(tokens, "token").join(documents, "content_id").groupBy("content_id_at") \
+        .agg(F.array_sort(F.collect_list(F.struct("token_at", "weight"))).alias("e"))
+    matrix = IndexedRowMatrix(rows.rdd.map(lambda r: IndexedRow(r[0], OldVectors.sparse(size, [x[0] for x in r["e"]], [x[1] for x in r["e"]]))), numCols=size)
+    svd = matrix.computeSVD(min(topics, size), computeU=True)
+    # A document's place among the topics is its row of U, scaled by the singular values.
+    scale = svd.s.toArray()
+    placed = svd.U.rows.map(lambda r: (r.index, [float(x) for x in r.vector.toArray() * scale])).toDF("content_id_at long, v array<double>")
+    return placed.join(documents, "content_id_at").select("content_id", _unit(F.col("v")).alias("vector"))
 
 
 def lda_vectors(tokens: DataFrame, topics: int = 20, passes: int = 20, seed: int = 7) -> DataFrame:
