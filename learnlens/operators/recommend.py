@@ -52,7 +52,7 @@ def device_content_features(usage: DataFrame, vectors: DataFrame, size: int, tes
 REGRESSORS = {
     "forest": lambda: RandomForestRegressor(numTrees=50, maxDepth=6, seed=7),
     "linear": lambda: LinearRegression(regParam=0.1, elasticNetParam=0.5),
-    "factorisation": lambda: FMRegressor(factorSize=4, maxIter=300, stepSize=0.05, regParam=0.3, initStd=0.001, seed=7),
+    "factorisation": lambda: FMRegressor(factorSize=4, maxIter=100, stepSize=0.05, regParam=0.3, initStd=0.001, seed=7),
 }
 
 
