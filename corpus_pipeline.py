@@ -6,12 +6,10 @@ documents of a folder.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from learnlens.llm import curriculum, line_dedup, line_frequency, near_dup, packing
-from learnlens.runtime import shared_dir
+from learnlens.runtime import new_folder
 from learnlens.sources.tables import read_table
 
 
@@ -51,7 +49,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
-    folder = f"{shared_dir(spark)}/corpus-{uuid.uuid4().hex}"
+    folder = new_folder(spark, "corpus")
     for i, (_, stage) in enumerate(STAGES[:-1]):
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{i}")
         docs = spark.read.parquet(f"{folder}/{i}")

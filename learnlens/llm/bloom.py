@@ -25,10 +25,8 @@ def _positions(hashes: np.ndarray, n_bits: int) -> np.ndarray:
     return np.stack([(h + np.uint64(i) * step) & np.uint64(n_bits - 1) for i in range(PROBES)])
 
 
-def _flags(positions: np.ndarray, n_bits: int) -> np.ndarray:
-    flags = np.zeros(n_bits, bool)
-    flags[positions.ravel()] = True
-    return np.packbits(flags)
+def _set(packed: np.ndarray, positions: np.ndarray) -> None:
+    np.bitwise_or.at(packed, positions >> np.uint64(3), np.uint8(128) >> (positions & np.uint64(7)).astype(np.uint8))
 
 
 def _held(packed: np.ndarray, positions: np.ndarray) -> np.ndarray:
@@ -55,8 +53,8 @@ def build_filter(hashes: DataFrame, twice: bool = False) -> bytes:
         for batch in batches:
             values, counts = np.unique(batch.column(0).to_numpy(), return_counts=True)
             at = _positions(values, n_bits)
-            more |= _flags(at[:, (counts > 1) | _held(once, at)], n_bits)
-            once |= _flags(at, n_bits)
+            _set(more, at[:, (counts > 1) | _held(once, at)])
+            _set(once, at)
         cuts = range(0, n_bits // 8, segment)
         yield from rows((i // segment, once[i:i + segment], more[i:i + segment]) for i in cuts if once[i:i + segment].any())
 

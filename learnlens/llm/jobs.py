@@ -2,24 +2,18 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnlens.llm import archive, curriculum, extraction, line_dedup, line_frequency, near_dup, packing, secrets, sharding, vectors
 from learnlens.llm.common import text_of
-from learnlens.runtime import shared_dir
+from learnlens.runtime import new_folder
 from learnlens.sources.tables import read_table
 
 
-def _new_folder(spark: SparkSession, label: str) -> str:
-    return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex}"
-
-
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages with equal payloads stored once, read the archive back and resolve it."""
-    path = _new_folder(spark, "warc")
+    path = new_folder(spark, "warc")
     mark = archive.write_archive(read_table(spark, folder, "pages"), path)
     return archive.resolve_revisits(archive.read_archive(spark, path, mark))
 
@@ -39,7 +33,7 @@ def line_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents to eight shards of near-equal bytes and list where each one went."""
-    written = sharding.write_shards(read_table(spark, folder, "documents"), _new_folder(spark, "shards"))
+    written = sharding.write_shards(read_table(spark, folder, "documents"), new_folder(spark, "shards"))
     return written.select("doc_id", "size", F.crc32(text_of().cast("binary")).alias("text_crc32"), F.lit("bytes").alias("law"),
                           "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 

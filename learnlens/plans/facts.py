@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnlens.functions.time import r2
-from learnlens.operators import cubes, facts, launch, play
+from learnlens.operators import facts, launch
 from learnlens.operators.tags import ALL, valid_tag_rows, with_all_tag
 from learnlens.plans import usage
 from learnlens.runtime import new_folder

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from learnlens.operators import cubes, devices, exports, funnels, ingest, play, reports
+from learnlens.operators import cubes, devices, exports, funnels, ingest, reports
 from learnlens.plans import usage
 from learnlens.runtime import new_folder, store
 from learnlens.sources import landing
