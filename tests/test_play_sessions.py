@@ -1,6 +1,6 @@
 import os
 
-from conftest import assert_same_rows, duck
+from compare import assert_same_rows, duck
 
 from learnlens.plans import usage
 

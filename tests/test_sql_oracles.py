@@ -1,7 +1,7 @@
 import os
 
 import pytest
-from conftest import assert_same_rows, duck
+from compare import assert_same_rows, duck
 
 from learnlens.operators.catalog import CONTENT_LANGUAGE_COUNTS_SQL
 from learnlens.operators.cubes import LIFECYCLE_AUDIT_COUNTS_SQL
