@@ -85,3 +85,21 @@ def learner_grade_coverage(activity: DataFrame, content: DataFrame) -> DataFrame
               .join(content.select("identifier", F.explode(F.array_distinct("concepts")).alias("concept")), "identifier")
               .select("uid", "concept").distinct())
     return (played.join(concept_grades, "concept").groupBy("uid", "grade").agg(F.sum("n").alias("count")))
+
+
+def level_recommendations(content: DataFrame, sessions: DataFrame, profiles: DataFrame, most: int = 20) -> DataFrame:
+    """Per subject and school level of the learners, the ``most`` most played live contents,
+    those made for the level first.
+
+    A learner's ``standard`` is the level; 0 is kindergarten. Of equally popular contents
+    the smaller id comes first."""
+    levels = profiles.where(F.col("standard") >= 0).agg(F.collect_set("standard").alias("levels"))
+    plays = sessions.groupBy("content_id").agg(F.count("*").alias("plays"))
+    live = content.where((F.col("status") == "Live") & F.col("subject").isNotNull()).select(
+        "subject", F.col("identifier").alias("content_id"), "grade_level").dropDuplicates(["content_id"])
+    grade = F.when(F.col("level") == 0, F.lit("KG")).otherwise(F.concat(F.lit("Grade "), F.col("level").cast("string")))
+    rows = live.join(plays, "content_id", "left").crossJoin(levels).withColumn("level", F.explode("levels")).select(
+        "subject", "level", "content_id", F.coalesce("plays", F.lit(0)).alias("plays"),
+        F.coalesce(F.array_contains("grade_level", grade), F.lit(False)).alias("at_level"))
+    order = Window.partitionBy("subject", "level").orderBy(F.desc("at_level"), F.desc("plays"), "content_id")
+    return rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)

@@ -76,3 +76,31 @@ def funnel_rollup(funnels: DataFrame) -> DataFrame:
                                       F.sum("count").alias("count"), F.count_if("reached").alias("reached"))
     share = r2(100.0 * F.col("reached") / F.col("funnels"))
     return g.select("*", share.alias("completion_pct"), r2(100 - share).alias("drop_off_pct"))
+
+
+def recommendation_funnels(events: DataFrame) -> DataFrame:
+    """One row per list of related content that the app fetched, and what the learner did with it.
+
+    A list stays open until the next one is fetched or anything is played. The first
+    click's position, counted from 1, names the item; downloads and the play count
+    from that click on, the play only if it is of that item."""
+    fetched = (F.col("eid") == "GE_SERVICE_API_CALL") & (F.col("method") == "getRelatedContent")
+    clicked = (F.col("eid") == "GE_INTERACT") & (F.col("eks.subtype") == "ContentClicked")
+    download = (F.col("eid") == "GE_INTERACT") & F.col("eks.subtype").isin("ContentDownload-Initiate", "ContentDownload-Success")
+    e = unique_events(events).where("ets_ms > 0").withColumn("method", F.col("eks.method"))
+    e = e.where(F.coalesce(fetched | clicked | download | F.col("eid").isin("OE_START", "GE_LAUNCH_GAME"), F.lit(False)))
+    e = sessionize(e, ["channel", "did", "uid", "sid"], lambda prev: fetched | prev("eid").isin("OE_START", "GE_LAUNCH_GAME"), carry=("eid", "method"))
+    order = F.struct("ets_ms", "mid")
+    position = F.get_json_object(F.get(F.filter("eks.values", lambda v: v.contains("PositionClicked")), F.lit(0)), "$.PositionClicked").try_cast("int")
+    done = lambda subtype: F.max(F.when(F.col("eks.subtype") == subtype, order))
+    f = e.groupBy("session_id").agg(
+        F.min_by(F.struct("channel", "did", "uid", "sid", "app_id", "method", F.col("eks.values").alias("shown")), order).alias("f"),
+        F.min("ets_ms").alias("start_ms"), F.max("ets_ms").alias("end_ms"),
+        F.min(F.when(clicked & (position > 0), F.struct("ets_ms", "mid", position.alias("position")))).alias("click"),
+        done("ContentDownload-Initiate").alias("begun"), done("ContentDownload-Success").alias("finished"),
+        F.max_by("object_id", F.when(F.col("eid").isin("OE_START", "GE_LAUNCH_GAME"), order)).alias("played_id")).where("f.method is not null")
+    item = F.try_element_at("f.shown", F.col("click.position"))
+    since = lambda c: F.coalesce(F.col(c) > F.struct("click.ets_ms", "click.mid"), F.lit(False)) & F.col("click").isNotNull()
+    return f.select("f.channel", "f.did", "f.uid", "f.sid", "f.app_id", "start_ms", "end_ms", "f.shown", F.col("click.position").alias("position"),
+                    item.alias("content_id"), since("begun").alias("download_started"), since("finished").alias("download_finished"),
+                    F.coalesce(item == F.col("played_id"), F.lit(False)).alias("played"))

@@ -95,3 +95,9 @@ def learner_grade_coverage(spark: SparkSession, base: str) -> DataFrame:
     from learnlens.operators import affinity
     from learnlens.plans import usage
     return affinity.learner_grade_coverage(usage.learner_content_activity(spark, base), read_table(spark, base, "content"))
+
+
+def level_recommendations(spark: SparkSession, base: str) -> DataFrame:
+    from learnlens.operators import affinity
+    from learnlens.plans import pipelines, usage
+    return affinity.level_recommendations(read_table(spark, base, "content"), usage._play(spark, base)[1], pipelines.learner_profile(spark, base))

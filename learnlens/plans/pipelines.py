@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from learnlens.operators import cubes, devices, exports, funnels, ingest, reports
+from learnlens.operators import cubes, devices, exports, funnels, ingest, legacy_play, reports
 from learnlens.plans import usage
 from learnlens.runtime import new_folder, store
 from learnlens.sources import landing
@@ -45,6 +45,15 @@ def funnel_rollup(spark: SparkSession, base: str) -> DataFrame:
     return funnels.funnel_rollup(discovery_funnel(spark, base))
 
 
+def recommendation_funnel(spark: SparkSession, base: str) -> DataFrame:
+    return funnels.recommendation_funnels(landing.landing_events(_lines(spark, base)))
+
+
+def play_session_summary_legacy(spark: SparkSession, base: str) -> DataFrame:
+    events = store(legacy_play.legacy_play_events(landing.landing_events(_lines(spark, base))), "legacy-play")
+    return legacy_play.legacy_play_sessions(events, read_table(spark, base, "content"), read_table(spark, base, "assessment_items"))
+
+
 def device_location(spark: SparkSession, base: str) -> DataFrame:
     return ingest.device_location(_lines(spark, base))
 
