@@ -122,23 +122,31 @@ def page_lines(html: str) -> list[tuple[str, bool]]:
 
 
 def shared_lines(lines: list[str], others: list[str]) -> set[int]:
-    """Places in ``lines`` on a longest common subsequence with ``others``."""
+    """Places in ``lines`` on a longest common subsequence with ``others``.
+
+    Each line of ``others`` has one integer, with a bit for each of ``lines``: the bit is 0
+    where the subsequence up to there is longer than without that line. One addition works
+    out a whole row, so pages of many thousand lines take little time and memory."""
     common = set(lines) & set(others)
     a, b = [i for i, x in enumerate(lines) if x in common], [x for x in others if x in common]
-    length = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
-    for i in range(len(a) - 1, -1, -1):
-        for j in range(len(b) - 1, -1, -1):
-            length[i][j] = length[i + 1][j + 1] + 1 if lines[a[i]] == b[j] else max(length[i + 1][j], length[i][j + 1])
-    i = j = 0
+    places = dict.fromkeys(common, 0)
+    for bit, i in enumerate(a):
+        places[lines[i]] |= 1 << bit
+    everything = (1 << len(a)) - 1
+    rows = [everything]
+    for x in b:
+        held = rows[-1] & places[x]
+        rows.append((rows[-1] + held | rows[-1] - held) & everything)
+    i, j = len(a), len(b)
     shared = set()
-    while i < len(a) and j < len(b):
-        if lines[a[i]] == b[j]:
-            shared.add(a[i])
-            i, j = i + 1, j + 1
-        elif length[i + 1][j] >= length[i][j + 1]:
-            i += 1
+    while i and j:
+        if rows[j] >> i - 1 & 1:
+            i -= 1
+        elif not rows[j - 1] >> i - 1 & 1:
+            j -= 1
         else:
-            j += 1
+            i, j = i - 1, j - 1
+            shared.add(a[i])
     return shared
 
 
