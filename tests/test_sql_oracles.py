@@ -19,6 +19,8 @@ CASES = [
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_job_matches_sql(spark, job, sql, folder):
     base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    if not os.path.isdir(base):
+        pytest.skip(f"no folder {folder}")
     got = [tuple(r) for r in job(spark, base).collect()]
     want = duck(base).sql(sql).fetchall()
     assert_same_rows(got, want)
