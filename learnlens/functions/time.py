@@ -92,6 +92,11 @@ def period_rows(day: Column) -> Column:
     )
 
 
+def local_periods(ms: Column) -> Column:
+    """One row for each period of the +05:30 day of ``ms``. In place of ``local_day`` it makes a daily cube one of all periods."""
+    return F.explode(period_rows(local_day(ms)))
+
+
 def period_last_day(grain: Column, period: Column) -> Column:
     """Last calendar day of a day, week (Sunday) or month period code."""
     d = F.to_date(period.cast("string"), "yyyyMMdd")

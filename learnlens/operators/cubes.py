@@ -82,8 +82,8 @@ def usage_summary(tagged: DataFrame) -> DataFrame:
         "avg_ts_session", "total_interactions", "avg_interactions_min", "devices", "users", "contents")
 
 
-def item_usage(responses: DataFrame, registry: DataFrame) -> DataFrame:
-    r = responses.where(F.col("item_id").isNotNull()).withColumn("day", local_day(F.col("ets")))
+def item_usage(responses: DataFrame, registry: DataFrame, day=local_day) -> DataFrame:
+    r = responses.where(F.col("item_id").isNotNull()).withColumn("day", day(F.col("ets")))
     keys = ["day", "channel", "tag", "content_id", "item_id"]
     # First per answer, so that an item's map is built from one row per different answer.
     answers = by_tag(r, registry).groupBy(*keys, "pass", F.when(~F.col("pass"), F.col("response")).alias("response")).agg(
@@ -145,9 +145,9 @@ def content_sideloading(events: DataFrame) -> DataFrame:
                                              r2(F.avg("depth")).alias("avg_depth"))
 
 
-def lifecycle_audit_counts(events: DataFrame) -> DataFrame:
-    a = events.where(F.col("eid") == "AUDIT")
-    return (a.groupBy(local_day(F.col("ets").cast("long")).alias("day"), "channel",
+def lifecycle_audit_counts(events: DataFrame, day=local_day) -> DataFrame:
+    a = events.where(F.col("eid") == "AUDIT").withColumn("day", day(F.col("ets").cast("long")))
+    return (a.groupBy("day", "channel",
                       F.col("object_type"), F.col("edata.state").alias("state"),
                       F.col("edata.subtype").alias("subtype"))
             .agg(F.count("*").alias("count")))

@@ -5,16 +5,19 @@ Each takes the fact's folder and the batch's name; without a folder it starts a
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnlens.functions.time import local_day
+from learnlens.functions.time import local_day, local_periods
 from learnlens.operators import cubes, editor, launch, play, workflow
-from learnlens.operators.period_facts import Fact, apply_batch, with_totals
+from learnlens.operators.period_facts import Fact, apply_batch, long_fact, with_totals
 from learnlens.operators.tags import by_tag
 from learnlens.plans.usage import events
-from learnlens.runtime import new_folder
-from learnlens.sources.tables import read_table
+from learnlens.runtime import new_folder, store
+from learnlens.sources.tables import load_telemetry, read_table, unique_events
+from learnlens.state import finished
 
 USAGE_RATIOS = {"avg_ts_session": ("total_ts", "sessions", 1.0), "avg_interactions_min": ("interactions", "total_ts", 60.0)}
 USAGE = Fact(("app_id", "channel", "uid", "content_id", "tag"), ("sessions", "interactions"), ("total_ts",),
@@ -116,3 +119,37 @@ def textbook_usage_fact(spark: SparkSession, base: str, path: str | None = None,
 def lifecycle_audit_fact(spark: SparkSession, base: str, path: str | None = None, batch_id: str = "first") -> DataFrame:
     """Content lifecycle events by object type, state and subtype."""
     return _add(spark, cubes.lifecycle_audit_counts(events(spark, base)), AUDITS, path, batch_id)
+
+
+def usage_period_facts(spark: SparkSession, base: str, path: str | None = None, batch_id: str = "first") -> DataFrame:
+    """Every number of the daily cubes by day, week, month and all time, as if the period were one day.
+
+    The folder's events are stored at ``path`` under the batch's name, and the cubes run over
+    the events of all batches. So a session may be split over batches, late events reach their
+    own periods, and distinct counts are exact; a batch that comes again replaces itself.
+    """
+    path = path or new_folder(spark, "period-facts")
+
+    def all_batches(name: str, batch: DataFrame) -> DataFrame:
+        batch.write.mode("overwrite").parquet(f"{path}/{name}/batch_id={batch_id}")
+        return spark.read.schema(batch.schema).parquet(*finished(spark, f"{path}/{name}/batch_id=*"))
+
+    seen = store(unique_events(all_batches("telemetry", load_telemetry(spark, base))), "unique-events")
+    edits = editor.editor_events(all_batches("editor_events", read_table(spark, base, "editor_events")))
+    tags = read_table(spark, base, "registered_tags")
+    portal = store(editor.portal_sessions(seen), "portal-sessions")
+    launches = store(launch.launch_sessions(launch.launch_session_events(seen)), "launches")
+    workflows = store(workflow.workflow_sessions(seen).drop("pages"), "workflows")
+    runs = store(editor.textbook_session_summary(edits), "textbook-runs")
+    facts = [
+        long_fact(launch.launch_usage(launches, tags, local_periods), "launch_usage", ["app_id", "channel", "tag"]),
+        long_fact(workflow.workflow_usage(workflows, tags, local_periods), "workflow_usage",
+                  ["app_id", "channel", "type", "mode", "tag", "content_id", "did", "uid"]),
+        long_fact(cubes.item_usage(play.item_responses(seen), tags, local_periods), "item_usage", ["channel", "tag", "content_id", "item_id"]),
+        long_fact(editor.portal_usage(portal, local_periods), "portal_usage", ["channel", "author"]),
+        long_fact(editor.author_usage(portal, local_periods), "author_usage", ["channel", "author"]),
+        long_fact(editor.editor_usage(editor.editor_session_summary(edits), local_periods), "editor_usage", ["channel", "content_id"]),
+        long_fact(editor.textbook_usage(runs, local_periods), "textbook_usage", ["channel"]),
+        long_fact(cubes.lifecycle_audit_counts(seen, local_periods), "lifecycle_audit_counts", ["channel", "object_type", "state", "subtype"]),
+    ]
+    return reduce(DataFrame.unionByName, facts)
