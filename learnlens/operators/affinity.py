@@ -6,6 +6,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from learnlens.operators.reports import quantile_bins
+
+#: What related content is ranked by, most important first.
+RELATED_ORDER = ("downloads", "rating", "interactions", "similarity")
+
 
 def _dot(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, x: acc + x)
@@ -29,6 +34,22 @@ def content_similarity(pairs: DataFrame, text_vectors: DataFrame, tokens: DataFr
                     (weight * text + (1 - weight) * tag).alias("similarity"))
 
 
+def related_content(similar: DataFrame, features: DataFrame, order: tuple[str, ...] = RELATED_ORDER, bins: int = 10) -> DataFrame:
+    """Per content_a its candidates, the best first.
+
+    ``similar`` has a row per candidate pair. ``features`` has one per catalogue content
+    (content_id) with its downloads, rating and interactions, which count by their quantile
+    bin, null as 0, so that small differences leave the choice to the next measure. Of
+    equal candidates the smaller id comes first."""
+    measures = [c for c in RELATED_ORDER if c != "similarity"]
+    binned = features.select("content_id", *[F.coalesce(c, F.lit(0)).cast("double").alias(c) for c in measures])
+    for c in measures:
+        binned = quantile_bins(binned, c, bins).withColumn(c, F.col("bin")).drop("bin")
+    ranked = similar.select("content_a", "content_b", "similarity").join(binned.withColumnRenamed("content_id", "content_b"), "content_b")
+    best = Window.partitionBy("content_a").orderBy(*[F.desc(c) for c in order], "content_b")
+    return ranked.select("content_a", F.row_number().over(best).alias("rank"), "content_b", *RELATED_ORDER)
+
+
 def creation_recommendations(affinity: DataFrame, content: DataFrame, k: int = 5) -> DataFrame:
     """Per author, the top ``k`` concepts, languages and types with lift above
     one (by lift, confidence, then fewest live contents), and every

@@ -16,6 +16,8 @@ from learnlens.runtime import store
 
 COUNTABLE_TYPES = ["Story", "Game", "Collection", "Worksheet"]
 COUNTABLE_STATUS = ["Draft", "Review", "Live"]
+#: Content that was published once stays in the published catalogue in these states.
+PUBLISHED_STATUS = ["Draft", "Review", "Redraft", "Flagged", "Live", "Retired", "Mock", "Processing", "FlagDraft", "FlagReview"]
 
 
 def countable(content: DataFrame) -> DataFrame:
@@ -124,7 +126,8 @@ def catalog_coverage(content: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def published_catalog(content: DataFrame) -> DataFrame:
-    return content.where((F.col("status") == "Live") & F.col("content_type").isin(COUNTABLE_TYPES)
+    """Content that has been published, also while it is revised."""
+    return content.where(F.col("status").isin(PUBLISHED_STATUS) & F.col("content_type").isin(COUNTABLE_TYPES)
                          & F.col("last_published_on").isNotNull() & F.col("download_url").isNotNull())
 
 
@@ -150,7 +153,7 @@ def blacklist(config: DataFrame, keys=BLACKLIST_KEYS) -> DataFrame:
 
 
 def exclude_blacklist(pairs: DataFrame, banned: DataFrame, col: str = "content_b") -> DataFrame:
-    return pairs.join(banned.withColumnRenamed("content_id", col), col, "left_anti")
+    return pairs.join(banned.withColumnRenamed("content_id", col), col, "left_anti").select(pairs.columns)
 
 
 def serendipity_limit(ranked: DataFrame, key: str, item: str, order: list[Column],

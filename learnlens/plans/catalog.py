@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnlens.operators import bodies, catalog, graph, snapshots, text
+from learnlens.operators import bodies, catalog, cubes, graph, snapshots, text
+from learnlens.plans import usage
+from learnlens.runtime import store
 from learnlens.sources.tables import read_table
 
 
@@ -132,6 +134,19 @@ def content_similarity(spark: SparkSession, base: str) -> DataFrame:
     return affinity.content_similarity(candidate_pairs(spark, base), lsa_vectors(spark, base), tokenize_corpus(spark, base))
 
 
+def related_content(spark: SparkSession, base: str) -> DataFrame:
+    """Candidates that are not banned, ranked by use and similarity."""
+    from learnlens.operators import affinity
+    events = usage.events(spark, base)
+    rated = events.where((F.col("eid") == "FEEDBACK") & (F.col("object_type") == "Content") & (F.col("edata.rating") > 0))
+    features = catalog.published_catalog(_t(spark, base, "content")).select(F.col("identifier").alias("content_id")).distinct() \
+        .join(cubes.content_sideloading(events).select("content_id", "downloads"), "content_id", "left") \
+        .join(rated.groupBy(F.col("object_id").alias("content_id")).agg(F.avg("edata.rating").alias("rating")), "content_id", "left") \
+        .join(usage.play_session_summary(spark, base).groupBy("content_id").agg(F.sum("interact_count").alias("interactions")), "content_id", "left")
+    similar = catalog.exclude_blacklist(content_similarity(spark, base), catalog.blacklist(_t(spark, base, "reco_config")))
+    return affinity.related_content(similar, store(features, "content-use"))
+
+
 def creation_recommendations(spark: SparkSession, base: str) -> DataFrame:
     from learnlens.operators import affinity
     return affinity.creation_recommendations(author_affinity(spark, base), _t(spark, base, "content"))
