@@ -76,7 +76,8 @@ def judge_documents(docs: DataFrame, host: str = "source", share: float = 0.1, l
     """One row per document with its statistics, ``base_failed``, ``frequent``
     (hashes of the lines to remove) and ``kept``. A document is depleted, and
     not kept, where less than ``remain`` of its lines' characters is left."""
-    stats = store(text_statistics(docs, host), "line-statistics").withColumn("row", F.monotonically_increasing_id())
+    # Numbered before they are stored: a second reading may divide the rows otherwise, as when an executor is lost.
+    stats = store(text_statistics(docs, host).withColumn("row", F.monotonically_increasing_id()), "line-statistics")
     held = stats.select("row", "host", "doc_id", F.explode("lines").alias("l")).select("row", "host", "doc_id", "l.line", "l.chars")
     lost = join_hot(held, frequent_lines(stats, share, least), ["host", "line"]) \
         .where(~F.col("doc_id").eqNullSafe(F.col("first"))) \

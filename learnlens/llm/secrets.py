@@ -120,8 +120,9 @@ def find_secrets(docs: DataFrame, rate: float = 0.05) -> DataFrame:
     found = {k: matches(text, p) for k, p in KNOWN.items()}
     found["assign"] = F.filter(found["assign"], lambda m: F.length(F.regexp_extract(m["value"], ASSIGNMENT, 2)) >= LEAST_VALUE)
     known = F.concat(*[F.transform(f, _span(i, k)) for i, (k, f) in enumerate(found.items())])
-    scanned = store(docs.select("doc_id", F.sort_array(known).alias("known"), matches(text, CANDIDATE).alias("candidates")), "secret-spans") \
-        .withColumn("row", F.monotonically_increasing_id())
+    # Numbered before they are stored: a second reading may divide the rows otherwise, as when an executor is lost.
+    scanned = store(docs.select("doc_id", F.sort_array(known).alias("known"), matches(text, CANDIDATE).alias("candidates"),
+                                F.monotonically_increasing_id().alias("row")), "secret-spans")
     free = F.filter("candidates", lambda c: ~F.exists("known", lambda k: (k["start"] < c["end"]) & (c["start"] < k["end"])))
     tokens = scanned.select("row", F.explode(free).alias("c")).select("row", "c.*")
     length_class = sum((F.length("value") >= n).cast("int") for n in LENGTHS)
