@@ -1,15 +1,12 @@
 """Near-duplicate vectors by cosine, found inside the cells of a spherical k-means.
 
 Cells come from a bounded sample (``sample_rows``); every vector is then compared.
-A vector has one home cell, and visits each other cell whose border is closer than
-``reach``: partners at home on the other side are met there. Inside a cell, blocks of
+A vector has one home cell, and visits each other cell whose border is no farther than
+a linked vector can be: partners at home on the other side are met there. So every link
+is found, and counted at both of its ends, whatever the cells. Inside a cell, blocks of
 vectors at home are multiplied with blocks of all that are there, so a crowded cell is
 shared out over many tasks. Equal vectors are compared once, as one vector with a weight.
 
-Two vectors at cosine 0.95 lie 0.32 apart. In ``d`` dimensions that distance, seen
-across a border, is about 0.32 / sqrt(d), which is 0.04 at d = 64. The default
-``reach`` is 2.5 times that; a ``reach`` of 0.32 finds every link.
-
 Vectors that are null, zero, of another length than most, or hold null or non-finite
 components link with nothing. Repeated rows link with each other. Rows with a null id
 are left out of comparisons and form no group. An empty table gives an empty result.
@@ -62,8 +59,8 @@ def block_pairs(placed: DataFrame, block_rows: int) -> DataFrame:
         .select("cell", "pair.*", "id", "weight", "vector")
 
 
-def near_vectors(vectors: DataFrame, least_cosine: float = 0.95, reach: float = 0.1, cell_rows: int = 2000,
-                 most_cells: int = 4096, sample_rows: int = 20000, block_rows: int = 2000) -> DataFrame:
+def near_vectors(vectors: DataFrame, least_cosine: float = 0.95, cell_rows: int = 2000, most_cells: int = 4096,
+                 sample_rows: int = 20000, block_rows: int = 2000) -> DataFrame:
     """One row per vector: ``n_links`` to other vectors at ``least_cosine`` or more,
     and ``component_id``, the smallest vec_id that it reaches over links."""
     usable = F.col("vec_id").isNotNull() & F.exists("vector", lambda x: x != 0) \
@@ -80,6 +77,8 @@ def near_vectors(vectors: DataFrame, least_cosine: float = 0.95, reach: float =
     sample = rows.where(compared).orderBy(F.xxhash64("vec_id", "key")).limit(sample_rows).select("vector").toArrow()
     centres = fit_cells(_unit_rows(sample.column(0).combine_chunks(), size), min(most_cells, math.ceil(common["count"] / cell_rows)))
 
+    reach = math.sqrt(2 - 2 * least_cosine) + 1e-6  # how far apart linked vectors are at most, and room for rounding
+
     def place(batches):
         for batch in (b.slice(i, 1000) for b in batches for i in range(0, b.num_rows, 1000)):
             score = _unit_rows(batch.column("vector"), size) @ centres.T

@@ -150,7 +150,7 @@ def test_vectors_match_all_pairs(spark):
     odd = [None, [0.0] * 16, [1.0, None] * 8, [float("nan")] * 16, [float("inf")] * 16, [1.0, 2.0], []]
     rows = [(i, v, "x") for i, v in enumerate(vectors + odd)]
     got = {r.vec_id: r for r in near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, cell string"),
-                                             reach=0.32, cell_rows=200, block_rows=150).collect()}
+                                             cell_rows=200, block_rows=150).collect()}
     exact = np.array(vectors)
     exact /= np.linalg.norm(exact, axis=1, keepdims=True)
     linked = exact @ exact.T >= 0.95
