@@ -34,8 +34,8 @@ def mix_by_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into training sequences; one row per piece."""
-    return packing.pack_documents(docs)
+    """Pack the documents into training sequences in the order in which they are stored; one row per piece."""
+    return packing.pack_documents(docs, in_order=True)
 
 
 STAGES = [

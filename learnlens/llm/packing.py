@@ -11,7 +11,8 @@ room and shares no bit with it: the search starts at the piece's length and goes
 roomier sequences until one is compatible, or opens a new one.
 
 Documents are dealt out evenly before packing, so a source that fills whole files meets
-the others. A block leaves a few sequences part-filled; with thousands of pieces to a block
+the others. Documents that are stored in training order keep it with ``in_order``: each block
+takes the next ones, and sequences are numbered by their earliest document. A block leaves a few sequences part-filled; with thousands of pieces to a block
 that is little. Nothing is dropped or shortened: joined in order, a document's pieces give
 its text, apart from the white space between pieces.
 
@@ -75,28 +76,28 @@ def cut(text: str, capacity: int) -> list[tuple[int, str]]:
 
 
 def pack_documents(docs: DataFrame, capacity: int = 1024, cluster: str | None = None, one_per_source: bool = True,
-                   block_pieces: int = 4000, block_chars: int = 1 << 24) -> DataFrame:
+                   block_pieces: int = 4000, block_chars: int = 1 << 24, in_order: bool = False) -> DataFrame:
     """One row per piece: its sequence ``pack_id``, its ``slot`` there, doc_id, the number of
-    the piece in its document, n_words and text."""
+    the piece in its document, n_words and text. ``in_order`` needs ``docs`` as read from files."""
     columns = ["pack_id", "slot", "doc_id", "piece", "n_words", "text"]
     types = [pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.string()]
 
     def pack(batches):
         first = TaskContext.get().partitionId() << 33
-        waiting: list[tuple] = []  # the documents' last pieces: words, source, cluster, doc_id, piece, text
+        waiting: list[tuple] = []  # the documents' last pieces: words, source, cluster, doc_id, piece, text, number
         chars = 0
 
         def batch(rows):
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], columns)
 
         def packed():
-            nonlocal first, chars
+            nonlocal chars
             slots: dict[int, int] = {}
+            numbers: dict[int, int] = {}  # a sequence has the number of its earliest piece
             rows = []
-            for n, (words, _, _, doc_id, piece, text) in zip(best_fit([w[:3] for w in waiting], capacity, one_per_source), waiting):
+            for n, (words, _, _, doc_id, piece, text, number) in zip(best_fit([w[:3] for w in waiting], capacity, one_per_source), waiting):
                 slots[n] = slots.get(n, -1) + 1
-                rows.append((first + n, slots[n], doc_id, piece, words, text))
-            first += len(slots)
+                rows.append((numbers.setdefault(n, number), slots[n], doc_id, piece, words, text))
             waiting.clear()
             chars = 0
             return batch(rows)
@@ -108,7 +109,8 @@ def pack_documents(docs: DataFrame, capacity: int = 1024, cluster: str | None =
                 for piece, (words, own) in enumerate(whole):
                     full.append((first, 0, doc_id, piece, words, own))
                     first += 1
-                waiting.append((rest[0], source, copy, doc_id, len(whole), rest[1]))
+                waiting.append((rest[0], source, copy, doc_id, len(whole), rest[1], first))
+                first += 1
                 chars += len(rest[1])
                 if len(waiting) >= block_pieces or chars >= block_chars:
                     yield packed()
@@ -119,5 +121,10 @@ def pack_documents(docs: DataFrame, capacity: int = 1024, cluster: str | None =
 
     copies = F.xxhash64(text_of()) if cluster is None else F.col(cluster)
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return docs.select("doc_id", "source", copies.alias("copy"), text_of().alias("text")).repartition(parts) \
-        .mapInArrow(pack, "pack_id long, slot int, doc_id long, piece int, n_words long, text string")
+    columns_in = [F.col("doc_id"), F.col("source"), copies.alias("copy"), text_of().alias("text")]
+    if in_order:
+        place = ["file_name", "row_index"]
+        dealt = docs.select(*columns_in, *[f"_metadata.{c}" for c in place]).repartitionByRange(parts, *place).sortWithinPartitions(*place).drop(*place)
+    else:
+        dealt = docs.select(*columns_in).repartition(parts)
+    return dealt.mapInArrow(pack, "pack_id long, slot int, doc_id long, piece int, n_words long, text string")

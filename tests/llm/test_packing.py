@@ -57,3 +57,15 @@ def test_sequences_obey_limits_and_lose_nothing(spark, make_docs):
     assert len(words[5]) == 2 * len(cut(text[5], 128))
     assert sum(r.n_words for r in packed) == sum(len((t or "").split()) for _, t, _ in rows)
     assert pack_documents(make_docs([])).count() == 0
+
+
+def test_sequences_follow_the_stored_order(spark, make_docs, tmp_path):
+    docs = make_docs([(i, "word " * (1 + i * 7 % 30 + 100 * (i % 50 == 0)), f"s{i % 7}") for i in range(800)])
+    docs.repartitionByRange(4, "doc_id").sortWithinPartitions("doc_id").write.parquet(f"{tmp_path}/docs")
+    packed = pack_documents(spark.read.parquet(f"{tmp_path}/docs"), capacity=64, block_pieces=50, in_order=True).collect()
+    earliest = {}
+    for r in packed:
+        earliest[r.pack_id] = min(r.doc_id, earliest.get(r.pack_id, r.doc_id))
+    assert [i for _, i in sorted(earliest.items())] == sorted(earliest.values())
+    assert all(r.doc_id - earliest[r.pack_id] < 50 for r in packed)
+    assert sum(r.n_words for r in packed) == sum(1 + i * 7 % 30 + 100 * (i % 50 == 0) for i in range(800))
