@@ -12,7 +12,8 @@ A token counts as random unless the tests reject it. Rejections are controlled f
 discoveries over the whole corpus: of the tokens rejected in a class of lengths, at
 most ``rate`` are expected to be random after all. Long tokens give stronger evidence
 than short ones, so each class has its own threshold. P-values are counted in steps of
-1/1000, so the counts stay small however many candidates there are.
+their logarithm, so the counts stay small however many candidates there are, and a few
+clear rejections stand out among many random tokens.
 
 Null and empty texts hold nothing. Repeated rows each get the same spans. Offsets are
 code points. An empty table gives an empty result.
@@ -42,7 +43,10 @@ ENCODINGS = [
     ("^([0-9a-z]+|[0-9A-Z]+)$", "0123456789abcdefghijklmnopqrstuvwxyz"),
 ]
 BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
-STEPS = 1000
+#: P-values below the least count as that; each power of ten above it has so many steps.
+LEAST_P, STEPS = 1e-9, 100
+#: A test that fits perfectly must not outweigh another's rejection in the sum.
+MOST_P = 0.99
 #: Lengths at which a new class begins.
 LENGTHS = (24, 32, 40, 64, 128)
 SPANS = "array<struct<start:int,end:int,value:string>>"
@@ -90,22 +94,27 @@ def with_randomness(tokens: DataFrame) -> DataFrame:
     apart = F.zip_with(x, F.slice(x, 2, F.size(x)), lambda a, b: F.coalesce((a - mean) * (b - mean), F.lit(0.0)))
     square = total(F.transform(x, lambda v: (v - mean) * (v - mean)))
     tests = [of_chi, F.when(spread > 0, _two_sided((runs - 1 - expected) / spread)), F.when(square > 0, _two_sided(total(apart) / square * F.sqrt(n)))]
-    bounded = [F.greatest(F.lit(1e-9), F.least(F.lit(1 - 1e-9), F.coalesce(t, F.lit(0.0)))) for t in tests]
+    bounded = [F.greatest(F.lit(LEAST_P), F.least(F.lit(MOST_P), F.coalesce(t, F.lit(0.0)))) for t in tests]
     joint = 0.5 - F.atan(sum(F.tan((0.5 - p) * math.pi) for p in bounded) / len(bounded)) / math.pi
     return out.withColumn("chi", chi).withColumn("high", count(lambda v: v > 0.5)).withColumn("p", joint) \
         .drop("letters", "x", "n", "mean", "chi", "high")
 
 
+def p_step(p: Column) -> Column:
+    """The step of a p-value: 0 for the least, and the next one from each step's upper end."""
+    return F.ceil(F.log10(F.greatest(p, F.lit(LEAST_P)) / LEAST_P) * STEPS).cast("int")
+
+
 def rejection_thresholds(tokens: DataFrame, rate: float) -> dict[int, int]:
-    """By class of length, the step up to which p-values are rejected (Benjamini and Hochberg's rule)."""
+    """By class of length, the step up to which p-values are rejected (Benjamini and Hochberg's rule); -1 if none is."""
     counts = tokens.groupBy("length_class", "step").count().orderBy("length_class", "step").collect()
     totals: dict[int, int] = {}
     for c, _, n in counts:
         totals[c] = totals.get(c, 0) + n
-    thresholds, below = dict.fromkeys(totals, 0), dict.fromkeys(totals, 0)
+    thresholds, below = dict.fromkeys(totals, -1), dict.fromkeys(totals, 0)
     for c, step, n in counts:
         below[c] += n
-        if totals[c] * step / STEPS <= rate * below[c]:
+        if totals[c] * LEAST_P * 10 ** (step / STEPS) <= rate * below[c]:
             thresholds[c] = step
     return thresholds
 
@@ -127,9 +136,9 @@ def find_secrets(docs: DataFrame, rate: float = 0.05) -> DataFrame:
     tokens = scanned.select("row", F.explode(free).alias("c")).select("row", "c.*")
     length_class = sum((F.length("value") >= n).cast("int") for n in LENGTHS)
     tokens = store(with_randomness(tokens).withColumn("length_class", length_class)
-                   .withColumn("step", F.ceil(F.col("p") * STEPS).cast("int")).drop("value"), "random-tokens")
+                   .withColumn("step", p_step(F.col("p"))).drop("value"), "random-tokens")
     limits = rejection_thresholds(tokens, rate)
-    limit = F.lit(0)
+    limit = F.lit(-1)
     for c, step in limits.items():
         limit = F.when(F.col("length_class") == c, step).otherwise(limit)
     random = tokens.where(F.col("step") > limit).groupBy("row") \

@@ -119,6 +119,15 @@ def test_random_tokens_are_found_and_ordinary_ones_are_not(spark, make_docs):
     assert len([i for i in found if i >= 200]) <= 60
 
 
+def test_ordinary_name_among_many_random_tokens(spark, make_docs):
+    """Made-up tokens: one long name in a class of lengths that random characters fill."""
+    rng = random.Random(5)
+    tokens = ["".join(rng.choice(secrets.BASE64[:62]) for _ in range(46)) + "a7" for _ in range(300)]
+    rows = [(i, t, "a") for i, t in enumerate(["international-conference-on-machine-learning-2024", *tokens])]
+    found = {r.doc_id for r in find_secrets(make_docs(rows)).where("size(random) = 1").collect()}
+    assert 0 not in found and len(found) >= 270
+
+
 def test_secret_scan_of_nothing(spark, make_docs):
     assert find_secrets(make_docs([])).count() == 0
 
