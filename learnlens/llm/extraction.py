@@ -1,12 +1,14 @@
-"""The main text of web pages, by page structure and by comparison with the nearest page.
+"""The main text of web pages, by page structure and by comparison with the nearest pages.
 
-Pages are sorted by host and URL path, so that each stands next to the page of its
-host with the most similar address. Elements that mark menus, headers, footers,
+Pages are sorted by host and URL path, so that each stands next to the pages of its
+host with the most similar addresses. Elements that mark menus, headers, footers,
 sidebars, notices, adverts, forms, comments and code are left out. If a page marks
-its article, that is its main text. If not, its lines are aligned with those of the
-neighbour (longest common subsequence), and shared lines, which come from the host's
-template, go. Inside a marked article nothing is compared, because articles rightly
-share passages; nor are pages that share most of their text, which are copies.
+its article, that is its main text. If not, its lines are aligned (longest common
+subsequence) with the nearest page with another text on either side; a host's first and last
+pages take the nearest two. Lines shared with both come from the host's template and go,
+however much of the page they are, while one revision of the page takes nothing away. A
+neighbour that shares no line says nothing about the template. Inside a marked article
+nothing is compared, because articles rightly share passages.
 
 Neighbours are looked for within a partition of the sorted pages. A page that is alone there
 with its host, which can happen where one partition ends and the next begins, loses nothing.
@@ -150,41 +152,50 @@ def shared_lines(lines: list[str], others: list[str]) -> set[int]:
     return shared
 
 
-def main_text(lines: list[tuple[str, bool]], neighbour: list[tuple[str, bool]] | None) -> str:
+def main_text(lines: list[tuple[str, bool]], neighbours: list[list[tuple[str, bool]]]) -> str:
     if any(inside for _, inside in lines):
         return "\n".join(text for text, inside in lines if inside)
     texts = [text for text, _ in lines]
-    shared = shared_lines(texts, [text for text, _ in neighbour]) if neighbour else set()
-    if 2 * sum(len(texts[i]) for i in shared) > sum(map(len, texts)):
-        shared = set()
-    return "\n".join(x for i, x in enumerate(texts) if i not in shared)
+    shared = [s for s in (shared_lines(texts, [text for text, _ in n]) for n in neighbours) if s]
+    template = set.intersection(*shared) if shared else set()
+    return "\n".join(x for i, x in enumerate(texts) if i not in template)
 
 
 def _extract(batches):
-    """Each page against the one before of its host, a host's first page against the one after."""
-    def pages():
-        for batch in (b.slice(i, 200) for b in batches for i in range(0, b.num_rows, 200)):
-            for page_id, url, host, html in zip(*(c.to_pylist() for c in batch.columns)):
-                yield page_id, url, host, page_lines(html or "")
-
+    """Each run of copies against the runs next to it, of which a host's first and last have both on one side."""
     out: list[tuple] = []
-    before = waiting = None
-    for page in pages():
-        if waiting is not None:
-            out.append((*waiting[:2], main_text(waiting[3], page[3] if page[2] == waiting[2] else None)))
-            waiting = None
-        if before is not None and before[2] == page[2]:
-            out.append((*page[:2], main_text(page[3], before[3])))
-        else:
-            waiting = page
-        before = page
-        if len(out) >= 200:
-            yield _rows(out)
-            out = []
-    if waiting is not None:
-        out.append((*waiting[:2], main_text(waiting[3], None)))
-    if out:
-        yield _rows(out)
+    host = None
+    runs: list[tuple[list, list]] = []  # the host's latest three: lines, and page_id and url of the copies still to be given out
+
+    def finish(some):
+        for run in some:
+            if run[1]:
+                text = main_text(run[0], [other[0] for other in runs if other is not run])
+                out.extend((*page, text) for page in run[1])
+                run[1].clear()
+
+    def full_batches(least):
+        while len(out) >= least:
+            yield _rows(out[:200])
+            del out[:200]
+
+    for batch in (b.slice(i, 200) for b in batches for i in range(0, b.num_rows, 200)):
+        for page_id, url, page_host, html in zip(*(c.to_pylist() for c in batch.columns)):
+            page = page_lines(html or "")
+            if not page:
+                out.append((page_id, url, ""))
+                continue
+            if page_host != host:
+                finish(runs)
+                host, runs[:] = page_host, []
+            if not runs or page != runs[-1][0]:
+                runs[:] = [*runs[-2:], (page, [])]
+                if len(runs) == 3:
+                    finish(runs[:2])
+            runs[-1][1].append((page_id, url))
+        yield from full_batches(200)
+    finish(runs)
+    yield from full_batches(1)
 
 
 def _rows(out: list[tuple]) -> pa.RecordBatch:

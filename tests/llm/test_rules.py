@@ -164,6 +164,14 @@ def test_template_lines_without_marks_go(spark):
     assert extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_large_template_goes_from_short_articles_and_copies(spark):
+    template = "".join(f"<div>Line {i} of a long template</div>" for i in range(20))
+    texts = ["One", "Two", "Two", "Two", "Three", "Four<p>Kept", "Four<p>Kept<p>Revised", "Five", "Six<p>Kept", "Six<p>Kept<p>Revised"]
+    rows = [(i, f"http://h.example/{i // 2}?q={i}", f"{template}<p>{t}</p>") for i, t in enumerate(texts)]
+    got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert [r.text for r in sorted(got)] == [t.replace("<p>", "\n") for t in texts]
+
+
 def test_longest_common_subsequence():
     assert shared_lines(list("abcbdab"), list("bdcaba")) in ({1, 2, 3, 5}, {1, 4, 5, 6}, {1, 2, 5, 6})
     assert shared_lines(["a"], []) == set() and len(shared_lines(list("xaxb"), list("ab"))) == 2
