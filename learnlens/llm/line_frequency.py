@@ -1,10 +1,10 @@
 """Quality rules: text statistics, and lines that a host repeats across its documents.
 
 Templates, notices and link lists recur from page to page of one host. A line is
-frequent where more than ``share`` of the host's different texts and at least
-``least`` of them hold it. Frequent lines go, and so does a document that keeps
-too little text without them. Exact copies count as one text, and the first
-document with a line keeps it, so no passage leaves the corpus altogether.
+frequent where at least ``least`` of the host's different texts hold it, however
+large the host is. Frequent lines go, and so does a document that keeps too
+little text without them. Exact copies count as one text, and the first document
+with a line keeps it, so no passage leaves the corpus altogether.
 
 A null text is an empty one and fails the base rules. Documents with a null host
 form a host of their own. Repeated rows get the same verdict. Other columns of
@@ -61,17 +61,15 @@ def text_statistics(docs: DataFrame, host: str = "source") -> DataFrame:
         F.transform("lines", lambda x: F.struct(line_key(x).alias("line"), F.length(x).alias("chars"))).alias("lines"))
 
 
-def frequent_lines(stats: DataFrame, share: float = 0.1, least: int = 20) -> DataFrame:
-    """Lines above the limits, by host, with the smallest doc_id that holds each."""
+def frequent_lines(stats: DataFrame, least: int = 20) -> DataFrame:
+    """Lines that ``least`` texts or more hold, by host, with the smallest doc_id that holds each."""
     held = stats.select("host", "text_key", "doc_id", F.explode("lines.line").alias("line"))
     counts = held.groupBy("host", "line", "text_key").agg(F.min("doc_id").alias("first")) \
         .groupBy("host", "line").agg(F.count("*").alias("n_texts"), F.min("first").alias("first"))
-    hosts = stats.groupBy("host", "text_key").agg(F.lit(1)).groupBy("host").agg(F.count("*").alias("n"))
-    often = counts.where(F.col("n_texts") >= least)
-    return join_hot(often, hosts, ["host"]).where(F.col("n_texts") > share * F.col("n")).select("host", "line", "first")
+    return counts.where(F.col("n_texts") >= least).select("host", "line", "first")
 
 
-def judge_documents(docs: DataFrame, host: str = "source", share: float = 0.1, least: int = 20, remain: float = 0.25,
+def judge_documents(docs: DataFrame, host: str = "source", least: int = 20, remain: float = 0.25,
                     min_words: int = 20, repeat_percent: int = 30) -> DataFrame:
     """One row per document with its statistics, ``base_failed``, ``frequent``
     (hashes of the lines to remove) and ``kept``. A document is depleted, and
@@ -79,7 +77,7 @@ def judge_documents(docs: DataFrame, host: str = "source", share: float = 0.1, l
     # Numbered before they are stored: a second reading may divide the rows otherwise, as when an executor is lost.
     stats = store(text_statistics(docs, host).withColumn("row", F.monotonically_increasing_id()), "line-statistics")
     held = stats.select("row", "host", "doc_id", F.explode("lines").alias("l")).select("row", "host", "doc_id", "l.line", "l.chars")
-    lost = join_hot(held, frequent_lines(stats, share, least), ["host", "line"]) \
+    lost = join_hot(held, frequent_lines(stats, least), ["host", "line"]) \
         .where(~F.col("doc_id").eqNullSafe(F.col("first"))) \
         .groupBy("row").agg(F.sum("chars").alias("lost"), F.collect_set("line").alias("frequent"))
     chars = F.aggregate("lines.chars", F.lit(0).cast("long"), lambda a, b: a + b)

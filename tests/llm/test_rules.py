@@ -55,6 +55,14 @@ def test_frequent_lines_go_and_depleted_documents_with_them(spark, make_docs):
     assert clean_documents(make_docs([])).count() == 0
 
 
+def test_frequent_lines_of_a_large_host_go(spark, make_docs):
+    own = lambda i: " ".join(f"w{i}x{k}" for k in range(25))
+    notice = "Please accept the terms of this site before you read on"
+    rows = [(i, own(i) + (f"\n{notice}" if i % 20 == 0 else ""), "a") for i in range(600)]
+    left = {r.doc_id: r.text for r in clean_documents(make_docs(rows)).collect()}
+    assert left == {i: rows[0][1] if i == 0 else own(i) for i in range(600)}
+
+
 def test_shards_are_even_sorted_and_whole(spark, make_docs, tmp_path):
     rng = random.Random(2)
     rows = [(i, "t" * rng.randint(0, 300) + str(i), "a") for i in range(3000)]
