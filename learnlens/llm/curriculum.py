@@ -7,11 +7,11 @@ source into a training position. Documents stand in hash order within a source,
 so the mix is the same in every run and a source's topics are spread evenly.
 
 A source gives at most ``passes`` times its words; what it cannot give is shared
-out among the others by weight. It gives exactly its target, rounded down: the
-document where the target ends gives only its first words. Documents without
-words, and sources without any, have nothing to take. Null sources form one
-source, the last in order. Repeated rows each count. An empty table gives an
-empty mix.
+out among the others by weight. Documents are taken whole: the one where the
+target ends is taken if that brings the source nearer to its target, and left out
+otherwise. Documents without words, and sources without any, have nothing to
+take. Null sources form one source, the last in order. Repeated rows each count.
+An empty table gives an empty mix.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from learnlens.llm.common import boxed, row_key, text_of, unboxed, word_count
+from learnlens.llm.common import boxed, row_key, text_of, word_count
 from learnlens.runtime import store
 
 #: Weight and tilt of the sources in order of their names, repeating: light sources
@@ -82,7 +82,7 @@ def mix_sources(docs: DataFrame, weights=WEIGHTS, tilts=TILTS, passes: int = 3,
 
     def copy(p):
         begin = F.col("first") + p * F.col("source_size")
-        words = F.greatest(F.lit(0), F.least("size", F.floor("target") - begin)).cast("long")
+        words = F.when(begin + F.col("size") / 2 <= F.col("target"), F.col("size")).otherwise(0).cast("long")
         share = F.least(F.lit(1.0), begin / F.col("target"))
         return F.struct(position_of(share, F.col("tilt")).alias("position"), words.alias("words"))
 
@@ -94,12 +94,8 @@ def mix_sources(docs: DataFrame, weights=WEIGHTS, tilts=TILTS, passes: int = 3,
 
 
 def training_stream(docs: DataFrame, **settings) -> DataFrame:
-    """The documents as training reads them: one row for each copy taken, cut
-    where the source's target ends, in order of position."""
+    """The documents as training reads them: one row for each copy taken, in order of position."""
     taken = mix_sources(docs, **settings).where(F.col("taken") > 0).select(
-        "row_key", "size", "copies").dropDuplicates(["row_key"])
+        "row_key", "copies").dropDuplicates(["row_key"])
     copies = boxed(docs).withColumn("row_key", row_key("doc.")).join(taken, "row_key").withColumn("copy", F.explode("copies"))
-    pieces = F.regexp_extract_all("doc.text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
-    words = F.col("copy.words")
-    text = F.when(words < F.col("size"), F.array_join(F.slice(pieces, 1, words.cast("int")), "")).otherwise(F.col("doc.text"))
-    return unboxed(copies.orderBy("copy.position", "row_key"), text)
+    return copies.orderBy("copy.position", "row_key").select("doc.*")

@@ -43,12 +43,15 @@ def test_each_source_gives_its_target(spark, make_docs):
     by_source = {}
     for r in mix:
         assert 0 <= r.taken <= 3 * r.size and r.taken == sum(c.words for c in r.copies)
+        assert all(c.words == r.size for c in r.copies)
         assert [c.position for c in r.copies] == sorted(c.position for c in r.copies)
         assert all(-1e-9 <= c.position <= 1 for c in r.copies)
         by_source.setdefault(r.source, []).append(r)
     for rs in by_source.values():
         assert sum(r.size for r in rs) == rs[0].source_size
-        assert abs(sum(r.taken for r in rs) - rs[0].target) <= 1
+        last = max(((c.position, c.words) for r in rs for c in r.copies), default=(0, 0))[1]
+        over = sum(r.taken for r in rs) - rs[0].target
+        assert over <= last / 2 and -over <= max(r.size for r in rs) / 2  # no nearer with the last one left out, or one more
     size = {i: len(re.findall(r"[^\x20\x09-\x0D]+", t or "")) for i, t, _ in rows()}
     assert {r.doc_id: r.size for r in mix} == size and size[901] == 3
     assert sorted(mix_sources(make_docs(rows()[::-1]), block_rows=50).select("doc_id", "taken").collect(), key=str) \
@@ -66,10 +69,13 @@ def test_heavy_sources_come_late(spark, make_docs):
     assert words["c"][0] / sum(words["c"]) == pytest.approx(0.375, abs=0.02)
 
 
-def test_stream_repeats_and_cuts(spark, make_docs):
+def test_stream_repeats_whole_documents(spark, make_docs):
     docs = make_docs([(1, "a b c d", "a"), (2, "e\nf  g h", "b")])
     texts = sorted((r.doc_id, r.text) for r in training_stream(docs).collect())
-    # 8 words at 1 : 2 are 2.67 and 5.33.
-    assert texts == [(1, "a b"), (2, "e"), (2, "e\nf  g h")]
+    # 8 words at 1 : 2 are 2.67 and 5.33: one document of 4 words each comes nearest.
+    assert texts == [(1, "a b c d"), (2, "e\nf  g h")]
+    docs = make_docs([(1, "a b c d", "a"), (2, "e\nf", "b")])
+    # The targets are 2 and 4: half a document is as near as none, and "b" comes twice.
+    assert sorted((r.doc_id, r.text) for r in training_stream(docs).collect()) == [(1, "a b c d"), (2, "e\nf"), (2, "e\nf")]
     assert training_stream(docs).columns == docs.columns
     assert training_stream(make_docs([])).count() == 0
