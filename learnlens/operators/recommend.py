@@ -4,7 +4,7 @@ The label of a device and a content that it played is the logarithm of the time
 Features describe the device by the content it played, and the content by its text and
 its number of plays. A factorisation machine learns how the two go together. Its score
 splits into a part for the device, a part for the content and a product of two short
-vectors, so a device is compared with the whole catalogue by one small matrix product.
+vectors, so devices are compared with the catalogue by small matrix products, block by block.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import FMRegressionModel, FMRegressor, LinearRegression, RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnlens.functions.time import r2
@@ -84,31 +84,55 @@ def split_score(model: FMRegressionModel, of_device: int) -> tuple:
     return lambda rows: side(rows, slice(0, of_device)), lambda rows: side(rows, slice(of_device, None)), model.intercept
 
 
-def recommend(devices: DataFrame, contents: DataFrame, played: DataFrame, model: FMRegressionModel, mean: float, limit: int = 10) -> DataFrame:
+def _block(key: str, blocks: int) -> Column:
+    """The number of the block that a row belongs to."""
+    return F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int")
+
+
+def _in_blocks(rows: DataFrame, key: str, own: str, other: str, blocks: dict) -> DataFrame:
+    """``rows`` with the number of their block, once for each block of the other side."""
+    return rows.withColumn(own, _block(key, blocks[own])).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))))
+
+
+def recommend(devices: DataFrame, contents: DataFrame, played: DataFrame, model: FMRegressionModel, mean: float, limit: int = 10,
+              block_rows: int = 8192) -> DataFrame:
     """The best ``limit`` contents for each device (did, of_device) that it has not played.
-    ``contents`` (content_id, of_content) is the catalogue; its vectors go to every task,
-    about 100 bytes for each content."""
-    catalogue = contents.toArrow()
-    names = np.array(catalogue.column("content_id").to_pylist())
-    schema = "did string, rank long, content_id string, score double"
-    if not len(names):
-        return devices.sparkSession.createDataFrame([], schema)
-    of_content = np.array(catalogue.column("of_content").to_pylist())
-    device_side, content_side, base = split_score(model, model.numFeatures - of_content.shape[1])
-    constant, vectors = content_side(of_content)
-    place = {name: i for i, name in enumerate(names)}
-
-    def score(batches):
-        for batch in (b.slice(i, 500) for b in batches for i in range(0, b.num_rows, 500)):
-            own, sums = device_side(np.array(batch.column("of_device").to_pylist()))
-            scores = mean + base + own[:, None] + constant + sums @ vectors.T
-            for i, seen in enumerate(batch.column("seen").to_pylist()):
-                scores[i, [place[c] for c in seen or [] if c in place]] = -np.inf
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :limit]
-            row, rank = np.nonzero(np.take_along_axis(scores, best, axis=1) > -np.inf)
-            chosen = best[row, rank]
-            yield pa.RecordBatch.from_arrays([batch.column("did").take(pa.array(row)), pa.array(rank + 1), pa.array(names[chosen]), pa.array(scores[row, chosen])],
-                                             ["did", "rank", "content_id", "score"])
-
-    seen = played.groupBy("did").agg(F.collect_set("content_id").alias("seen"))
-    return devices.join(seen, "did", "left").select("did", "of_device", "seen").mapInArrow(score, schema)
+
+    ``contents`` (content_id, of_content) is the catalogue. Blocks of about ``block_rows`` devices
+    meet blocks of as many contents, and the best of each block are merged, so no task holds the
+    whole catalogue. Equal scores go in order of content_id.
+    """
+    schema = "did string, content_id string, score double"
+    n_contents, width = contents.agg(F.count("*"), F.max(F.size("of_content"))).first()
+    if not n_contents:
+        return devices.sparkSession.createDataFrame([], "did string, rank long, content_id string, score double")
+    blocks = {"device_block": -(-devices.count() // block_rows) or 1, "content_block": -(-n_contents // block_rows)}
+    device_side, content_side, base = split_score(model, model.numFeatures - width)
+
+    def score(some_devices: pa.Table, some_contents: pa.Table) -> pa.Table:
+        parts = [pa.table({"did": pa.array([], pa.string()), "content_id": pa.array([], pa.string()), "score": pa.array([], pa.float64())})]
+        if some_devices.num_rows and some_contents.num_rows:
+            some_contents = some_contents.sort_by("content_id")
+            names = some_contents.column("content_id").combine_chunks()
+            constant, vectors = content_side(np.array(some_contents.column("of_content").to_pylist()))
+            place = {name: i for i, name in enumerate(names.to_pylist())}
+            for batch in some_devices.to_batches(max_chunksize=500):
+                own, sums = device_side(np.array(batch.column("of_device").to_pylist()))
+                scores = mean + base + own[:, None] + constant + sums @ vectors.T
+                for i, seen in enumerate(batch.column("seen").to_pylist()):
+                    scores[i, [place[c] for c in seen or [] if c in place]] = -np.inf
+                best = np.argsort(-scores, axis=1, kind="stable")[:, :limit]
+                row, rank = np.nonzero(np.take_along_axis(scores, best, axis=1) > -np.inf)
+                chosen = best[row, rank]
+                parts.append(pa.table({"did": batch.column("did").take(pa.array(row)), "content_id": names.take(pa.array(chosen)),
+                                       "score": pa.array(scores[row, chosen])}))
+        return pa.concat_tables(parts)
+
+    keys = list(blocks)
+    seen = played.groupBy("did", _block("content_id", blocks["content_block"]).alias("content_block")) \
+        .agg(F.collect_set("content_id").alias("seen"))
+    left = _in_blocks(devices.select("did", "of_device"), "did", *keys, blocks).join(seen, ["did", "content_block"], "left")
+    right = _in_blocks(contents.select("content_id", "of_content"), "content_id", *keys[::-1], blocks)
+    best = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(score, schema)
+    rank = F.row_number().over(Window.partitionBy("did").orderBy(F.desc("score"), "content_id"))
+    return best.withColumn("rank", rank.cast("long")).where(F.col("rank") <= limit).select("did", "rank", "content_id", "score")

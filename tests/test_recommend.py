@@ -44,3 +44,21 @@ def test_split_score_is_the_models_own(spark):
     ranks = [r.score for r in got.where("did = 'd1'").orderBy("rank").collect()]
     assert ranks == sorted(ranks, reverse=True) and np.isfinite(ranks).all()
     assert recommend.recommend(devices, contents.limit(0), usage, model, mean).count() == 0
+
+
+def test_blocks_give_the_same_as_the_whole_catalogue(spark):
+    usage, vectors = played(spark)
+    model, mean = recommend.fit(recommend.device_content_features(usage, vectors, 2, test_percent=0), "factorisation")
+    devices, contents = recommend.device_features(usage, vectors, 2), recommend.content_features(usage, vectors)
+    best = lambda **size: sorted((r.did, r["rank"], r.content_id, round(r.score, 9)) for r in recommend.recommend(devices, contents, usage, model, mean, **size).collect())
+    whole = best()
+    assert len(whole) == 600 and best(block_rows=7) == whole
+
+
+def test_catalogue_stays_out_of_the_driver(spark, monkeypatch):
+    usage, vectors = played(spark)
+    model, mean = recommend.fit(recommend.device_content_features(usage, vectors, 2, test_percent=0), "factorisation")
+    devices, contents = recommend.device_features(usage, vectors, 2), recommend.content_features(usage, vectors)
+    for name in ("toArrow", "toPandas", "collect"):
+        monkeypatch.setattr(contents, name, lambda *_: pytest.fail("collected to the driver"))
+    recommend.recommend(devices, contents, usage, model, mean)
