@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnlens.llm import archive, curriculum, extraction, line_dedup, line_frequency, near_dup, packing, secrets, sharding, vectors
+from learnlens.llm import archive, curriculum, extraction, line_dedup, line_frequency, near_dup, packing, secrets, sequences, sharding, vectors
 from learnlens.llm.common import text_of
 from learnlens.runtime import new_folder
 from learnlens.sources.tables import read_table
@@ -74,3 +76,9 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into training sequences: where each piece stands."""
     return packing.pack_documents(read_table(spark, folder, "documents")).drop("text")
+
+
+def token_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The tokens of all documents packed into sequences of 2048: where each piece stands, and a digest of its tokens."""
+    pieces = sequences.pack_sequences(read_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
