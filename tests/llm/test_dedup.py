@@ -150,7 +150,7 @@ def test_vectors_match_all_pairs(spark):
     odd = [None, [0.0] * 16, [1.0, None] * 8, [float("nan")] * 16, [float("inf")] * 16, [1.0, 2.0], []]
     rows = [(i, v, "x") for i, v in enumerate(vectors + odd)]
     got = {r.vec_id: r for r in near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, cell string"),
-                                             cell_rows=200, block_rows=150).collect()}
+                                             cell_rows=200, block_rows=150, visits=100).collect()}
     exact = np.array(vectors)
     exact /= np.linalg.norm(exact, axis=1, keepdims=True)
     linked = exact @ exact.T >= 0.95
@@ -161,6 +161,26 @@ def test_vectors_match_all_pairs(spark):
     assert {i: r.component_id for i, r in got.items()} == want
 
 
+@pytest.mark.parametrize("most_cells", [4096, 8])
+def test_few_links_are_missed_where_vectors_visit_few_cells(spark, most_cells):
+    rng = np.random.default_rng(6)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    first = unit(rng.normal(size=(8000, 64)) / np.sqrt(1 + np.arange(64) / 4))
+    beside = rng.normal(size=first.shape)
+    beside = unit(beside - (beside * first).sum(axis=1, keepdims=True) * first)
+    cosine = rng.uniform(0.951, 0.999, (len(first), 1))
+    vectors = np.vstack([first, cosine * first + np.sqrt(1 - cosine ** 2) * beside])
+    linked = vectors @ vectors.T >= 0.95
+    np.fill_diagonal(linked, False)
+    want = linked.sum(axis=1)
+    rows = [(i, v) for i, v in enumerate(vectors.tolist())]
+    got = {r.vec_id: r for r in near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), cell_rows=250, most_cells=most_cells).collect()}
+    found = np.array([got[i].n_links for i in range(len(rows))])
+    assert (found <= want).all() and found.sum() >= 0.98 * want.sum()
+    pairs = [(i, int(j)) for i in range(len(first)) for j in np.flatnonzero(linked[i]) if want[i] == found[i] and want[j] == found[j]]
+    assert all(got[i].component_id == got[j].component_id for i, j in pairs)
+
+
 def test_vectors_without_any_to_compare(spark):
     rows = [(1, None), (2, [0.0, 0.0])]
     got = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()
