@@ -22,6 +22,7 @@ An empty table gives an empty result.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -39,15 +40,22 @@ LEFT_OUT_NAMES = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
     "header masthead menu nav navbar navigation newsletter notice notices pagination popup promo related replies reply search share "
     "sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+#: Words for parts of a page. Inside an article, a name marks such content only if it has no other words: "share-buttons", not "share-price".
+PARTS = frozenset(
+    "area articles bar block box button buttons container content form group icon icons inner item items links list module outer panel posts row "
+    "section slot stories title unit wrap wrapper".split())
 #: Elements that the start of another block ends.
 OPEN_ENDED = frozenset(["p"])
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}}
 
 
-def marks(attrs: list[tuple[str, str | None]]) -> set[str]:
-    """The words in an element's class, id and role. Names such as "has-sidebar" describe what is around it."""
-    names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower().split()
-    return {word for name in names if not re.match("(has|no|with|without)[-_]", name) for word in re.split("[^a-z]+", name)}
+def is_left_out(attrs: list[tuple[str, str | None]], in_article: bool = False) -> bool:
+    """Whether an element's class, id or role marks it. Names such as "has-sidebar" describe what is around it."""
+    for name in " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower().split():
+        words = set(re.findall("[a-z]+", name))
+        if words & LEFT_OUT_NAMES and not re.match("(has|no|with|without)[-_]", name) and not (in_article and words - LEFT_OUT_NAMES - PARTS):
+            return True
+    return False
 
 
 class _Page(HTMLParser):
@@ -57,6 +65,8 @@ class _Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, bool]] = []
         self.open: list[str] = []
+        self.times_open: Counter = Counter()
+        self.blocks: list[int] = []  # depths of the open elements that are blocks
         self.text: list[str] = []
         self.left_out: int | None = None  # depth of the outermost element that is left out
         self.by_name = False  # left out for its class, id or role
@@ -69,7 +79,10 @@ class _Page(HTMLParser):
             self.lines.append((line, self.article is not None))
 
     def close_from(self, depth: int):
+        self.times_open.subtract(self.open[depth:])
         del self.open[depth:]
+        while self.blocks and self.blocks[-1] >= depth:
+            self.blocks.pop()
         if self.left_out is not None and depth <= self.left_out:
             self.left_out = None
         if self.article is not None and depth <= self.article:
@@ -78,26 +91,23 @@ class _Page(HTMLParser):
     def handle_starttag(self, tag, attrs):
         if tag in BLOCKS:
             self.end_line()
-            ends = SIBLINGS.get(tag, set()) | OPEN_ENDED
-            for depth in range(len(self.open) - 1, -1, -1):
-                if self.open[depth] in ends:
-                    self.close_from(depth)
-                    break
-                if self.open[depth] in BLOCKS:
-                    break
+            if self.blocks and self.open[self.blocks[-1]] in SIBLINGS.get(tag, set()) | OPEN_ENDED:
+                self.close_from(self.blocks[-1])
         elif tag == "br":
             self.text.append(" ")
         if tag in VOID:
             return
+        if tag in BLOCKS:
+            self.blocks.append(len(self.open))
         self.open.append(tag)
+        self.times_open[tag] += 1
         if self.left_out is not None:
             # The page's wrapper may carry a name such as "banner-layout".
-            if self.by_name and tag in ("article", "main") and not any(inside for _, inside in self.lines) and not marks(attrs) & LEFT_OUT_NAMES:
+            if self.by_name and tag in ("article", "main") and not any(inside for _, inside in self.lines) and not is_left_out(attrs):
                 self.left_out, self.article = None, len(self.open) - 1
             return
-        names = marks(attrs)
         marks_article = tag in ("article", "main") or ("role", "main") in attrs
-        if tag not in ("html", "body") and (tag in LEFT_OUT or names & LEFT_OUT_NAMES):
+        if tag not in ("html", "body") and (tag in LEFT_OUT or is_left_out(attrs, self.article is not None)):
             self.left_out, self.by_name = len(self.open) - 1, tag not in LEFT_OUT
         elif marks_article and self.article is None:
             self.article = len(self.open) - 1
@@ -105,10 +115,11 @@ class _Page(HTMLParser):
     def handle_endtag(self, tag):
         if tag in BLOCKS:
             self.end_line()
-        for depth in range(len(self.open) - 1, -1, -1):
-            if self.open[depth] == tag:
-                self.close_from(depth)
-                return
+        if self.times_open[tag]:
+            depth = len(self.open) - 1
+            while self.open[depth] != tag:
+                depth -= 1
+            self.close_from(depth)
 
     def handle_data(self, data):
         if self.left_out is None:

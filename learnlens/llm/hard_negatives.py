@@ -141,7 +141,7 @@ def mine_hard_negatives(vectors: DataFrame, anchor: Column, n_positives: int = 5
                         row_block: int = 8192, anchor_block: int = 2048) -> DataFrame:
     """For each row that meets ``anchor`` and each of its positives, the hard negatives by rank. ``vectors`` has
     vec_id, a whole number as label, and embedding, whose components count as floor(``scale`` * x)."""
-    numbers = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("double"))
+    numbers = F.transform("embedding", lambda x: F.when(~F.isnan(x), F.floor(x.cast("double") * scale).cast("double")))
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("label").cast("long"), F.coalesce(anchor, F.lit(False)).alias("asks"), numbers.alias("vector")) \
         .where("vec_id IS NOT NULL AND label IS NOT NULL AND size(vector) > 0").where(F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < 2 ** 31)))
     common = rows.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()

@@ -16,12 +16,15 @@ which comes after all others. An empty table gives an empty result.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from learnlens.llm.bloom import build_filter, holds
-from learnlens.llm.common import SPACE, WORD, boxed, join_hot, text_of, unboxed
+from learnlens.llm.common import SPACE, WORD, boxed, join_hot, let, text_of, unboxed
 from learnlens.runtime import store
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -36,15 +39,17 @@ def line_key(line: Column, least_chars: int) -> Column:
     return F.when(F.length(bare) >= least_chars, low)
 
 
-def _hashes(key: Column) -> Column:
-    return F.when(key.isNotNull(), F.struct(F.xxhash64(key).alias("a"), F.xxhash64(F.lit(1), key).alias("b")))
+@F.pandas_udf(ArrayType(IntegerType()))
+def _places_left(hashes: pd.Series, repeated: pd.Series) -> pd.Series:
+    """The places of the lines whose hash is not among ``repeated``; null where none is given."""
+    return pd.Series([None if r is None else np.flatnonzero(~np.isin(h, r)).astype(np.int32) for h, r in zip(hashes, repeated)], dtype=object)
 
 
 def repeated_lines(docs: DataFrame, least_chars: int = 10) -> DataFrame:
     """Per document id (``id``), the hashes of the lines that an earlier document has too."""
-    keys = F.transform(F.split(text_of(), "\n"), lambda x: _hashes(line_key(x, least_chars)))
-    lines = store(docs.select(F.coalesce("doc_id", F.lit(LAST_ID)).alias("id"), F.explode(F.array_distinct(keys)).alias("h"))
-                  .where(F.col("h").isNotNull()).select("id", "h.a", "h.b"), "line-hashes")
+    keys = F.array_distinct(F.transform(F.split(text_of(), "\n"), lambda x: line_key(x, least_chars)))
+    lines = store(docs.select(F.coalesce("doc_id", F.lit(LAST_ID)).alias("id"), F.explode(keys).alias("key")).where(F.col("key").isNotNull())
+                  .select("id", F.xxhash64("key").alias("a"), F.xxhash64(F.lit(1), "key").alias("b")), "line-hashes")
     repeated = docs.sparkSession.sparkContext.broadcast(build_filter(lines.select("a"), twice=True))
 
     def suspects(batches):
@@ -62,13 +67,13 @@ def compare_lines(docs: DataFrame, least_chars: int = 10) -> DataFrame:
     repeated = repeated_lines(docs, least_chars)
     text = text_of("doc.text")
     lines = F.split(text, "\n")
-    key = lambda x: line_key(x, least_chars)
-    left = F.filter(lines, lambda x: key(x).isNull() | ~F.array_contains("repeated", F.xxhash64(key(x))))
-    return boxed(docs).join(repeated, F.coalesce("doc.doc_id", F.lit(LAST_ID)) == repeated["id"], "left") \
-        .withColumn("left", F.when(F.col("repeated").isNotNull(), left)).select(
-            "doc", F.size(lines).cast("long").alias("n_lines"),
-            F.coalesce(F.size(lines) - F.size("left"), F.lit(0)).cast("long").alias("n_dropped"),
-            F.coalesce(F.array_join("left", "\n"), text).alias("text"))
+    hashes = F.transform(lines, lambda x: F.when(line_key(x, least_chars).isNull(), F.lit(0).cast("long")).otherwise(F.xxhash64(line_key(x, least_chars))))
+    joined = boxed(docs).join(repeated, F.coalesce("doc.doc_id", F.lit(LAST_ID)) == repeated["id"], "left")
+    left = joined.withColumn("left", _places_left(F.when(F.col("repeated").isNotNull(), hashes), "repeated"))
+    return left.select(
+        "doc", F.size(lines).cast("long").alias("n_lines"),
+        F.coalesce(F.size(lines) - F.size("left"), F.lit(0)).cast("long").alias("n_dropped"),
+        F.when(F.col("left").isNull(), text).otherwise(let(lines, lambda all_: F.array_join(F.transform("left", lambda i: F.get(all_, i)), "\n"))).alias("text"))
 
 
 def drop_repeated_lines(docs: DataFrame, least_chars: int = 10) -> DataFrame:

@@ -52,17 +52,40 @@ LENGTHS = (24, 32, 40, 64, 128)
 SPANS = "array<struct<start:int,end:int,value:string>>"
 
 
+def running(values: Column, combine, ahead: bool = False) -> Column:
+    """Each value combined with all before it, or all after it if ``ahead``. Every pass doubles how far a
+    value has looked, so long arrays take few passes. ``combine`` gets null beyond the array's end."""
+    def double(state, _):
+        other = lambda i: F.get(state["x"], i + state["far"] if ahead else i - state["far"])
+        return F.struct(F.transform(state["x"], lambda v, i: combine(v, other(i))).alias("x"), (state["far"] * 2).alias("far"))
+
+    passes = F.sequence(F.lit(0), F.ceil(F.log2(F.greatest(F.size(values), F.lit(1)))).cast("int"))
+    return F.aggregate(passes, F.struct(values.alias("x"), F.lit(1).alias("far")), double, lambda state: state["x"])
+
+
 def matches(text: Column, pattern: str) -> Column:
     """All matches with their places, which follow from the text between them."""
-    def add(gaps):
-        def step(out, value):
-            start = F.coalesce(F.get(out, F.size(out) - 1)["end"], F.lit(0)) + F.length(F.get(gaps, F.size(out)))
-            return F.concat(out, F.array(F.struct(start.alias("start"), (start + F.length(value)).alias("end"), value.alias("value"))))
-        return step
+    def places(found, gaps):
+        steps = F.transform(found, lambda _, i: F.length(F.get(gaps, i)) + F.coalesce(F.length(F.get(found, i - 1)), F.lit(0)))
+        starts = let(steps, lambda x: running(x, lambda v, other: v + F.coalesce(other, F.lit(0))))
+        return F.zip_with(starts, found, lambda start, value: F.struct(start.alias("start"), (start + F.length(value)).alias("end"), value.alias("value")))
+
+    return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda found: F.when(F.size(found) == 0, F.array().cast(SPANS)).otherwise(
+        let(F.split(text, pattern), lambda gaps: places(found, gaps))))
+
 
-    none = F.array().cast(SPANS)
-    return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda found: F.when(F.size(found) == 0, none).otherwise(
-        let(F.split(text, pattern), lambda gaps: F.aggregate(found, none, add(gaps)))))
+def apart(spans: Column, others: Column) -> Column:
+    """Those of ``spans`` that overlap none of ``others``. In the order of their starts, a span
+    lies apart if the ends before it and the starts after it leave it room."""
+    mark = lambda order: lambda s: F.struct(s["start"].alias("start"), F.lit(order).alias("order"), s["end"].alias("end"), (s["value"] if order else F.lit(None).cast("string")).alias("value"))
+    of_other = lambda marks, field: F.transform(marks, lambda m: F.when(m["order"] == 0, m[field]))
+    free = lambda marks, ends, starts: F.filter(marks, lambda m, i: (m["order"] == 1) & (F.coalesce(F.get(ends, i), F.lit(0)) <= m["start"])
+                                                & (F.coalesce(F.get(starts, i), m["end"]) >= m["end"]))
+    left = let(F.sort_array(F.concat(F.transform(others, mark(0)), F.transform(spans, mark(1)))), lambda marks: let(
+        let(of_other(marks, "end"), lambda x: running(x, F.greatest)), lambda ends: let(
+            let(of_other(marks, "start"), lambda x: running(x, F.least, ahead=True)), lambda starts: free(marks, ends, starts))))
+    found = F.transform(left, lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"), m["value"].alias("value")))
+    return F.when((F.size(spans) == 0) | (F.size(others) == 0), spans).otherwise(found)
 
 
 def _two_sided(z: Column) -> Column:
@@ -91,9 +114,9 @@ def with_randomness(tokens: DataFrame) -> DataFrame:
     high, runs = F.col("high"), 1 + F.size(F.filter(x, lambda v, i: (i > 0) & ((v > 0.5) != (F.get(x, i - 1) > 0.5))))
     expected = 2 * high * (n - high) / n
     spread = F.sqrt(expected * (expected - 1) / (n - 1))
-    apart = F.zip_with(x, F.slice(x, 2, F.size(x)), lambda a, b: F.coalesce((a - mean) * (b - mean), F.lit(0.0)))
+    lagged = F.zip_with(x, F.slice(x, 2, F.size(x)), lambda a, b: F.coalesce((a - mean) * (b - mean), F.lit(0.0)))
     square = total(F.transform(x, lambda v: (v - mean) * (v - mean)))
-    tests = [of_chi, F.when(spread > 0, _two_sided((runs - 1 - expected) / spread)), F.when(square > 0, _two_sided(total(apart) / square * F.sqrt(n)))]
+    tests = [of_chi, F.when(spread > 0, _two_sided((runs - 1 - expected) / spread)), F.when(square > 0, _two_sided(total(lagged) / square * F.sqrt(n)))]
     bounded = [F.greatest(F.lit(LEAST_P), F.least(F.lit(MOST_P), F.coalesce(t, F.lit(0.0)))) for t in tests]
     joint = 0.5 - F.atan(sum(F.tan((0.5 - p) * math.pi) for p in bounded) / len(bounded)) / math.pi
     return out.withColumn("chi", chi).withColumn("high", count(lambda v: v > 0.5)).withColumn("p", joint) \
@@ -132,8 +155,7 @@ def find_secrets(docs: DataFrame, rate: float = 0.05) -> DataFrame:
     # Numbered before they are stored: a second reading may divide the rows otherwise, as when an executor is lost.
     scanned = store(docs.select("doc_id", F.sort_array(known).alias("known"), matches(text, CANDIDATE).alias("candidates"),
                                 F.monotonically_increasing_id().alias("row")), "secret-spans")
-    free = F.filter("candidates", lambda c: ~F.exists("known", lambda k: (k["start"] < c["end"]) & (c["start"] < k["end"])))
-    tokens = scanned.select("row", F.explode(free).alias("c")).select("row", "c.*")
+    tokens = scanned.select("row", F.explode(apart(F.col("candidates"), F.col("known"))).alias("c")).select("row", "c.*")
     length_class = sum((F.length("value") >= n).cast("int") for n in LENGTHS)
     tokens = store(with_randomness(tokens).withColumn("length_class", length_class)
                    .withColumn("step", p_step(F.col("p"))).drop("value"), "random-tokens")

@@ -7,8 +7,9 @@ each, until the bytes below every splitter meet the tolerance. Only then do the
 documents move, once.
 
 The key is a hash of the text followed by a hash of the id. So equal texts stand
-together and share a shard, unless a group of copies is so large that a shard
-cannot stay near its size; then the group is cut between documents.
+together and share a shard. Only a group of copies that is larger than ``LARGEST_WHOLE``
+of a shard may be cut, between documents; a smaller one puts a shard off its size by half
+the group at most.
 
 A null text has no bytes. Every document weighs one byte more than its text, so
 empty ones are spread too. Repeated rows each count. An empty table gives an
@@ -24,6 +25,7 @@ from learnlens.llm.common import boxed, text_of
 from learnlens.runtime import store
 
 KEY_BITS, ID_BITS, CELL_BITS = 62, 24, 10
+LARGEST_WHOLE = 0.1
 
 
 def with_key(docs: DataFrame) -> DataFrame:
@@ -33,6 +35,11 @@ def with_key(docs: DataFrame) -> DataFrame:
     return boxed(docs).select("doc", key.alias("sort_key"), (F.octet_length(text_of("doc.text")) + 1).cast("long").alias("size"))
 
 
+def _cell_bits(bits: int) -> int:
+    """The width of the cells of a range. On the way down, one round has cells of exactly one text."""
+    return ID_BITS if ID_BITS < bits <= ID_BITS + CELL_BITS else max(0, bits - CELL_BITS)
+
+
 def find_splitters(sizes: DataFrame, shards: int, tolerance: float = 0.001) -> list[int]:
     """Keys that cut ``sizes`` (sort_key, size) into ``shards`` parts of near-equal
     size: part i holds the keys from splitter i - 1 up to, not including, splitter i.
@@ -44,7 +51,7 @@ def find_splitters(sizes: DataFrame, shards: int, tolerance: float = 0.001) -> l
     while open_ranges:
         counts = _count_cells(sizes, sorted({(low, bits) for low, bits, _ in open_ranges.values()}))
         for i, (low, bits, below) in list(open_ranges.items()):
-            step = max(0, bits - CELL_BITS)
+            step = _cell_bits(bits)
             cell, end = low, below
             for cell, size in counts[low, bits]:
                 end = below + size
@@ -52,7 +59,8 @@ def find_splitters(sizes: DataFrame, shards: int, tolerance: float = 0.001) -> l
                     break
                 below = end
             off, key = min((abs(wanted[i] - below), cell), (abs(end - wanted[i]), cell + 2**step))
-            if step == 0 or off <= tolerance * total / shards:
+            one_text = step == ID_BITS and end - below <= LARGEST_WHOLE * total / shards
+            if step == 0 or one_text or off <= tolerance * total / shards:
                 found[i] = key
                 del open_ranges[i]
             else:
@@ -64,7 +72,7 @@ def _count_cells(sizes: DataFrame, ranges: list[tuple[int, int]]) -> dict:
     """The bytes in each cell of each range (first key, width in bits), by the cell's first key."""
     at = F.lit(None)
     for low, bits in ranges:
-        step = max(0, bits - CELL_BITS)
+        step = _cell_bits(bits)
         cell = F.shiftleft(F.shiftright(F.col("sort_key") - low, step), step) + low
         at = F.when((F.col("sort_key") >= low) & (F.col("sort_key") < low + 2**bits),
                     F.struct(F.lit(low).cast("long").alias("low"), F.lit(bits).alias("bits"), cell.alias("cell"))).otherwise(at)

@@ -64,6 +64,14 @@ def test_line_dedup(spark, make_docs, monkeypatch, most_bits):
     assert sorted(map(tuple, got), key=str) == sorted(expected_lines(LINE_ROWS + many), key=str)
 
 
+def test_line_dedup_of_long_texts(spark, make_docs):
+    """Two texts of many thousand lines, half of which they share."""
+    rows = [(i, "\n".join(f"line {k} of {'both' if k % 2 else i} texts" for k in range(60000)), "a") for i in (1, 2)]
+    got = {r.doc_id: r for r in line_dedup.compare_lines(make_docs(rows)).select("doc.doc_id", "n_dropped", "text").collect()}
+    assert got[1].n_dropped == 0 and got[1].text == rows[0][1]
+    assert got[2].n_dropped == 30000 and got[2].text == "\n".join(rows[1][1].split("\n")[::2])
+
+
 def test_documents_without_own_lines_go(spark, make_docs):
     docs = make_docs([(1, "a line that is shared", "a"), (2, "a line that is shared\n ", "a"), (3, "", "a")])
     left = line_dedup.drop_repeated_lines(docs)

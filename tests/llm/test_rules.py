@@ -4,6 +4,7 @@ import zlib
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from learnlens.llm import secrets
 from learnlens.llm.extraction import extract_main_text, page_lines, shared_lines
@@ -85,6 +86,15 @@ def test_group_of_copies_larger_than_a_shard_is_cut(spark, make_docs, tmp_path):
     assert sorted(r["count"] for r in got.groupBy("shard").count().collect()) == [100] * 8
 
 
+def test_groups_of_copies_stay_whole(spark, make_docs, tmp_path):
+    """Each of 400 texts has as many copies as fill a fiftieth of a shard."""
+    rows = [(i, f"text {i % 400:03}" * 20, "a") for i in range(8000)]
+    got = write_shards(make_docs(rows), str(tmp_path / "shards")).groupBy("text").agg({"shard": "min", "*": "count"}).collect()
+    assert len(got) == 400
+    got = spark.read.parquet(str(tmp_path / "shards")).groupBy("doc.text").agg(F.countDistinct("shard").alias("shards")).collect()
+    assert len(got) == 400 and all(r.shards == 1 for r in got)
+
+
 def test_splitters_within_tolerance(spark):
     rng = random.Random(3)
     sizes = [(min(int(rng.expovariate(1) * 2**58), 2**62 - 1), rng.randint(1, 1000)) for _ in range(5000)]
@@ -136,6 +146,21 @@ def test_ordinary_name_among_many_random_tokens(spark, make_docs):
     assert 0 not in found and len(found) >= 270
 
 
+def test_long_text_with_many_secrets(spark, make_docs):
+    """Made-up credentials and random tokens, some of them overlapping, many thousand times in one text."""
+    rng = random.Random(7)
+    token = lambda: "".join(rng.choice(secrets.BASE64[:62]) for _ in range(46)) + "a7"
+    parts = [f"token={token()}" if i % 3 == 0 else f"é {token()} " if i % 3 == 1 else f" {rng.getrandbits(128):032x} " for i in range(60000)]
+    text = "".join(parts)
+    row = find_secrets(make_docs([(1, text, "a")])).collect()[0]
+    assign = re.compile(r"token=[A-Za-z0-9+/_.=-]+")
+    spans = [(m.start(), m.end()) for m in assign.finditer(text)]
+    assert [(s.start, s.end) for s in row.known if s.kind == "assign"] == spans
+    free = [m.span() for m in re.finditer("(?<![A-Za-z0-9=])[A-Za-z0-9]{48}(?![A-Za-z0-9])", text)]
+    found = {(s.start, s.end) for s in row.random}
+    assert found <= set(free) and len(found) >= 0.9 * len(free)
+
+
 def test_secret_scan_of_nothing(spark, make_docs):
     assert find_secrets(make_docs([])).count() == 0
 
@@ -151,6 +176,16 @@ def test_marked_article():
     assert [t for t, inside in page_lines(ARTICLE) if inside] == ["Title & more", "One two three. four", "Five six", "a", "b", "tail"]
 
 
+def test_article_text_with_names_like_page_parts_stays():
+    page = "<article><div class='share-price'>up</div><p id='related-work'>b</p><div class='share-buttons'>c</div><div class='search'>d</div></article>"
+    assert page_lines(page) == [("up", True), ("b", True)]
+
+
+def test_page_with_many_unmatched_tags():
+    page = "<div>" * 30000 + "</i>" * 60000 + "text" + "<b>" * 30000 + "<p>x</p>" * 30000
+    assert [t for t, _ in page_lines(page)] == ["text", *"x" * 30000]
+
+
 @pytest.mark.parametrize("html,text", [
     (None, ""), ("", ""), ("just text &lt;b&gt;", "just text <b>"), ("<p>a<p>b", "a\nb"), ("<nav>x", ""), ("<div>a</span></div>b", "a\nb"),
     ("<table><tr><td>1<td>2<tr><td>3</table>", "1\n2\n3"), ("<p class=notice>x<p>y", "y"), ("<script>if (a<b) {}", ""), ("a &#x41; &#66; &euro;", "a A B €"),
