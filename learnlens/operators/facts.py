@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from learnlens.functions.time import (day_code, local_day, month_code, period_last_day, period_rows, r2,
@@ -58,6 +58,20 @@ def usage_facts(partials: DataFrame, keys: Sequence[str] = USAGE_KEYS) -> DataFr
                                        "avg_ts_session", "total_interactions", "avg_interactions_min")
 
 
+def store_usage_batch(partials: DataFrame, path: str, batch_id: str) -> None:
+    """Store a batch's partials by grain and period. A batch that is stored again replaces itself."""
+    partials.drop("batch_id").repartition("grain", "period").write.mode("overwrite").partitionBy("grain", "period") \
+        .parquet(f"{path}/batch_id={batch_id}")
+
+
+def scan_usage_facts(spark: SparkSession, path: str) -> DataFrame:
+    """The facts over all batches stored at ``path``. Filters on grain and period reach the
+    scan, which then reads the folders of those periods only."""
+    keys = "".join(f"{k} string, " for k in USAGE_KEYS)
+    stored = spark.read.schema(f"{keys}total_ts double, total_sessions long, total_interactions long, batch_id string, grain string, period int")
+    return usage_facts(stored.option("basePath", path).parquet(*finished(spark, f"{path}/batch_id=*")))
+
+
 def with_usage_ratios(f: DataFrame) -> DataFrame:
     return (f.withColumn("total_ts", r2(F.col("total_ts")))
              .withColumn("avg_ts_session", r2(ratio(F.col("total_ts"), F.col("total_sessions"))))
@@ -237,20 +251,22 @@ def precomputed_views(facts: DataFrame, as_of: str, windows: Sequence[str] = tup
 
 
 def write_views(views: DataFrame, path: str) -> None:
-    views.write.mode("overwrite").partitionBy("window", "content_id").parquet(path)
+    """One folder, with one file, per window and content."""
+    views.repartition("window", "content_id").write.mode("overwrite").partitionBy("window", "content_id").parquet(path)
 
 
-def backfill_days(product: DataFrame, start: str, end: str, path: str) -> DataFrame:
+def backfill_days(product: DataFrame, start: str, end: str, path: str, again: bool = False) -> DataFrame:
     """Write a day-keyed product day by day, from ``start`` to ``end``, to ``path/day=<day>``,
     and return what is stored for those days.
 
     A day is finished once its folder has ``_SUCCESS``; a restart goes on with the first
-    unfinished one. Days without rows are finished too. To redo days, take a new path."""
+    unfinished one. Days without rows are finished too. ``again`` redoes finished days, after
+    their input was corrected; days outside the range stay as they are."""
     spark = product.sparkSession
     first, last = dt.date.fromisoformat(start), dt.date.fromisoformat(end)
     folders = {first + dt.timedelta(days=i): f"{path}/day={first + dt.timedelta(days=i)}" for i in range((last - first).days + 1)}
     done = {folder.rsplit("=", 1)[1] for folder in finished(spark, f"{path}/day=*")}
-    todo = {day: folder for day, folder in folders.items() if str(day) not in done}
+    todo = {day: folder for day, folder in folders.items() if again or str(day) not in done}
     if todo:
         rows = store(product.where(F.col("day").between(min(todo), max(todo))), "backfill")
         for day, folder in todo.items():

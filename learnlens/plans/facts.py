@@ -10,7 +10,7 @@ from learnlens.functions.time import r2
 from learnlens.operators import facts, launch
 from learnlens.operators.tags import ALL, valid_tag_rows, with_all_tag
 from learnlens.plans import usage
-from learnlens.runtime import new_folder
+from learnlens.runtime import new_folder, store
 from learnlens.sources.tables import read_table
 
 AS_OF = "2027-01-18"
@@ -21,8 +21,11 @@ def _facts(spark: SparkSession, base: str) -> DataFrame:
     return facts.usage_facts(facts.apply_batch(None, facts.usage_partials(daily, "batch-1")))
 
 
-def content_usage_fact(spark: SparkSession, base: str) -> DataFrame:
-    return _facts(spark, base)
+def content_usage_fact(spark: SparkSession, base: str, path: str | None = None, batch_id: str = "first") -> DataFrame:
+    """Merge the folder's daily usage, as one batch, into the facts stored at ``path``."""
+    path = path or new_folder(spark, "content-usage")
+    facts.store_usage_batch(facts.usage_partials(usage.content_usage(spark, base), batch_id), path, batch_id)
+    return facts.scan_usage_facts(spark, path)
 
 
 def incremental_distinct_devices(spark: SparkSession, base: str) -> DataFrame:
@@ -83,10 +86,13 @@ def timeseries_points(spark: SparkSession, base: str) -> DataFrame:
     return facts.timeseries_points(_facts(spark, base))
 
 
-def precomputed_views(spark: SparkSession, base: str) -> DataFrame:
-    return facts.precomputed_views(_facts(spark, base), AS_OF)
+def precomputed_views(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Write the views to ``out``, a folder per window and content, and return their rows."""
+    views = store(facts.precomputed_views(_facts(spark, base), AS_OF), "views")
+    facts.write_views(views, out or new_folder(spark, "precomputed-views"))
+    return views
 
 
-def backfill(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
-    rows = facts.backfill_days(usage.content_usage(spark, base), "2026-12-01", "2026-12-10", path or new_folder(spark, "backfill"))
+def backfill(spark: SparkSession, base: str, path: str | None = None, again: bool = False) -> DataFrame:
+    rows = facts.backfill_days(usage.content_usage(spark, base), "2026-12-01", "2026-12-10", path or new_folder(spark, "backfill"), again)
     return rows.select("day", "app_id", "channel", "content_id", "tag", "total_ts", "total_sessions")

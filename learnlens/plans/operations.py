@@ -77,8 +77,11 @@ EXPORT_FIELDS = [("mid", "id"), ("eid", "event"), ("ets", "time"), ("context.did
                  ("context.channel", "channel"), ("object.id", "content"), ("edata.pageid", "page")]
 
 
-def extract_fields(spark: SparkSession, base: str) -> DataFrame:
-    return filters.extract_fields(read_table(spark, base, "telemetry"), EXPORT_FIELDS)
+def extract_fields(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Write the fields to ``out`` as CSV with a header row, and return them."""
+    fields = filters.extract_fields(read_table(spark, base, "telemetry"), EXPORT_FIELDS)
+    filters.write_csv(fields, out or new_folder(spark, "fields"))
+    return fields
 
 
 def dedup_events(spark: SparkSession, base: str) -> DataFrame:

@@ -28,9 +28,11 @@ def quarantine_bad_lines(spark: SparkSession, base: str) -> DataFrame:
     return landing.quarantine_bad_lines(_lines(spark, base))
 
 
-def ingest_telemetry(spark: SparkSession, base: str) -> DataFrame:
-    events, _ = ingest.canonical_events(read_table(spark, base, "telemetry"), _lines(spark, base))
-    return events
+def ingest_telemetry(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Add the folder's events to those stored under ``out`` by sync day, and return what is stored."""
+    lines = _lines(spark, base)
+    events, timeless = ingest.canonical_events(read_table(spark, base, "telemetry"), lines)
+    return ingest.write_ingest(events, timeless, lines, out or new_folder(spark, "ingest")).drop("sync_day")
 
 
 def learner_profile(spark: SparkSession, base: str) -> DataFrame:
@@ -58,8 +60,12 @@ def device_location(spark: SparkSession, base: str) -> DataFrame:
     return ingest.device_location(_lines(spark, base))
 
 
-def data_export(spark: SparkSession, base: str) -> DataFrame:
-    return exports.data_export(read_table(spark, base, "telemetry"), EXAMPLE_REQUEST)
+def data_export(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Write the requested events to ``out`` as JSON lines and CSV by event type, with a manifest, and return them."""
+    raw = read_table(spark, base, "telemetry")
+    exported = store(exports.data_export(raw, EXAMPLE_REQUEST), "exported")
+    exports.write_export(exported, exports.export_manifest(raw, exported, EXAMPLE_REQUEST), out or new_folder(spark, "export"))
+    return exported
 
 
 def export_manifest(spark: SparkSession, base: str) -> DataFrame:
@@ -67,7 +73,9 @@ def export_manifest(spark: SparkSession, base: str) -> DataFrame:
     return exports.export_manifest(raw, exports.data_export(raw, EXAMPLE_REQUEST), EXAMPLE_REQUEST)
 
 
-def rebucket_by_sync_date(spark: SparkSession, base: str) -> DataFrame:
+def rebucket_by_sync_date(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Write whole events to ``out`` as gzipped JSON lines by sync day, and list them."""
+    exports.write_rebucketed(read_table(spark, base, "telemetry"), out or new_folder(spark, "by-sync-day"))
     return exports.rebucket_by_sync_date(read_table(spark, base, "telemetry"))
 
 
