@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnlens.operators import bodies, catalog, cubes, graph, snapshots, text
+from learnlens.operators import bodies, catalog, centrality, cubes, graph, leaves, snapshots, text
 from learnlens.plans import usage
 from learnlens.runtime import store
 from learnlens.sources.tables import read_table
@@ -76,6 +76,24 @@ def graph_centrality(spark: SparkSession, base: str) -> DataFrame:
     return graph.graph_centrality(_t(spark, base, "graph_nodes"), _t(spark, base, "graph_relations"))
 
 
+def concept_path_centrality(spark: SparkSession, base: str) -> DataFrame:
+    """Which concepts hold the concept map together."""
+    return centrality.concept_path_centrality(_t(spark, base, "graph_nodes"), _t(spark, base, "graph_relations"))
+
+
+def concept_metric_distributions(spark: SparkSession, base: str) -> DataFrame:
+    """How seven measures of concepts are spread within each dimension of the concept map."""
+    nodes, relations = _t(spark, base, "graph_nodes"), _t(spark, base, "graph_relations")
+    metrics = graph_node_features(spark, base).select("node_id", "in_degree", "out_degree", "clustering") \
+        .join(graph_centrality(spark, base), "node_id").withColumnRenamed("node_id", "concept_id").join(concept_path_centrality(spark, base), "concept_id")
+    return centrality.scaled_distributions(store(metrics, "concept-metrics"), centrality.concepts_by_dimension(nodes, relations), "concept_id", "dimension")
+
+
+def item_body_leaves(spark: SparkSession, base: str) -> DataFrame:
+    """Every distinct value in the question bank, with its path, to search and audit the questions."""
+    return leaves.json_leaves(_t(spark, base, "assessment_items").withColumnRenamed("identifier", "item_id"), "item_id", "body")
+
+
 def concept_path_similarity(spark: SparkSession, base: str) -> DataFrame:
     return graph.concept_path_similarity(_t(spark, base, "graph_nodes"), _t(spark, base, "graph_relations"))
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnlens.operators import devices, filters, learner, logs, play
+from learnlens.operators import concept_recommend, devices, filters, learner, logs, play
 from learnlens.plans.usage import events
-from learnlens.runtime import new_folder
+from learnlens.runtime import new_folder, store
 from learnlens.sources.tables import read_table
 from learnlens.state import apply_once
 
@@ -104,3 +104,17 @@ def level_recommendations(spark: SparkSession, base: str) -> DataFrame:
     from learnlens.operators import affinity
     from learnlens.plans import pipelines, usage
     return affinity.level_recommendations(read_table(spark, base, "content"), usage._play(spark, base)[1], pipelines.learner_profile(spark, base))
+
+
+def concept_relevance(spark: SparkSession, base: str) -> DataFrame:
+    """How relevant each concept is for each learner next."""
+    from learnlens.plans import catalog, usage
+    return concept_recommend.concept_relevance(read_table(spark, base, "graph_nodes"), read_table(spark, base, "graph_relations"),
+                                               catalog.concept_path_similarity(spark, base), learner_proficiency(spark, base), usage.learner_content_activity(spark, base))
+
+
+def graph_recommendations(spark: SparkSession, base: str) -> DataFrame:
+    """Contents on concepts near those that a learner was assessed in."""
+    from learnlens.plans import usage
+    return concept_recommend.graph_recommendations(read_table(spark, base, "graph_nodes"), read_table(spark, base, "graph_relations"), learner_proficiency(spark, base),
+                                                   store(usage.learner_content_activity(spark, base), "learner-content"))
