@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnlens.operators import bodies, catalog, centrality, cubes, graph, leaves, snapshots, text
+from learnlens.operators import bodies, catalog, centrality, cubes, graph, leaves, nearest, snapshots, text
 from learnlens.plans import usage
 from learnlens.runtime import store
 from learnlens.sources.tables import read_table
@@ -165,6 +165,12 @@ def related_content(spark: SparkSession, base: str) -> DataFrame:
     return affinity.related_content(similar, store(features, "content-use"))
 
 
+def nearest_content(spark: SparkSession, base: str) -> DataFrame:
+    """Per content, the ten others whose name, description and tags are most alike."""
+    about = F.concat_ws(" ", "name", "description", F.array_join("tags", " "))
+    return nearest.nearest_texts(_t(spark, base, "content").select(F.col("identifier").alias("content_id"), about.alias("about")), "content_id", "about")
+
+
 def creation_recommendations(spark: SparkSession, base: str) -> DataFrame:
     from learnlens.operators import affinity
     return affinity.creation_recommendations(author_affinity(spark, base), _t(spark, base, "content"))
