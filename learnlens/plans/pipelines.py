@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from learnlens.operators import cubes, devices, exports, funnels, ingest, legacy_play, reports
+from learnlens.operators import cubes, devices, exports, funnels, ingest, learning_reports, legacy_play, reports
 from learnlens.plans import usage
 from learnlens.runtime import new_folder, store
 from learnlens.sources import landing
@@ -39,6 +39,11 @@ def learner_profile(spark: SparkSession, base: str) -> DataFrame:
     return ingest.learner_profile(_lines(spark, base))
 
 
+def assessment_report(spark: SparkSession, base: str) -> DataFrame:
+    """Assessed learners by attained level, age and gender."""
+    return learning_reports.assessment_report(_lines(spark, base), learner_profile(spark, base))
+
+
 def discovery_funnel(spark: SparkSession, base: str) -> DataFrame:
     return funnels.discovery_funnels(landing.landing_events(_lines(spark, base)))
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from learnlens.operators import cubes, launch, play, workflow
+from learnlens.operators import cubes, launch, learning_reports, play, workflow
 from learnlens.operators.tags import registered_tag_filter
 from learnlens.runtime import materialize, new_folder, store
 from learnlens.sources.tables import load_telemetry, read_table, unique_events
@@ -129,3 +129,13 @@ def device_usage(spark: SparkSession, base: str) -> DataFrame:
 
 def login_session_summary(spark: SparkSession, base: str) -> DataFrame:
     return launch.login_session_summary(events(spark, base))
+
+
+def learner_retention(spark: SparkSession, base: str) -> DataFrame:
+    """Weekly cohorts of new learners, and the share of each that plays again in every later week."""
+    return learning_reports.learner_retention(_play(spark, base)[1])
+
+
+def search_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """What learners search or scan for and the catalogue lacks."""
+    return learning_reports.search_gaps(events(spark, base))
