@@ -33,13 +33,18 @@ class Fact:
     ratios: Mapping[str, tuple[str, str, float]] = field(default_factory=dict)
 
 
-def long_fact(cube: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
-    """A cube over ``local_periods`` as one row per number: fact, grain, period, dims, measure and value.
+def long_cube(cube: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
+    """A daily cube as one row per number: fact, day, dims, measure and value.
     ``dims`` lists the keys as ``name=value``, and a null one by its name alone. Null numbers give no row."""
     dims = F.concat_ws("|", *[F.concat_ws("=", F.lit(k), F.col(k).cast("string")) for k in keys])
     numbers = [f.name for f in cube.schema if isinstance(f.dataType, NumericType) and f.name not in keys]
     measures = F.array(*[F.struct(F.lit(n).alias("measure"), F.col(n).cast("double").alias("value")) for n in numbers])
-    return cube.select(F.lit(name).alias("fact"), "day.grain", "day.period", dims.alias("dims"), F.inline(measures)).where("value is not null")
+    return cube.select(F.lit(name).alias("fact"), "day", dims.alias("dims"), F.inline(measures)).where("value is not null")
+
+
+def long_fact(cube: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
+    """``long_cube`` of a cube over ``local_periods``, with grain and period in place of the day."""
+    return long_cube(cube, name, keys).select("fact", "day.grain", "day.period", "dims", "measure", "value")
 
 
 def with_totals(rows: DataFrame, *dimensions: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnlens.operators import concept_recommend, devices, filters, learner, logs, play
+from learnlens.operators import calibration, concept_recommend, devices, filters, learner, logs, play
 from learnlens.plans.usage import events
 from learnlens.runtime import new_folder, store
 from learnlens.sources.tables import read_table
@@ -46,6 +46,11 @@ def learner_proficiency(spark: SparkSession, base: str, path: str | None = None,
     return apply_once(spark, path or new_folder(spark, "proficiency"), batch_id, lambda state: learner.learner_proficiency(ev, state))
 
 
+def item_calibration(spark: SparkSession, base: str) -> DataFrame:
+    """Difficulty of every item on one scale, corrected for the ability of who answered it."""
+    return calibration.item_calibration(play.item_responses(events(spark, base)))
+
+
 def status_durations(spark: SparkSession, base: str) -> DataFrame:
     return learner.status_durations(events(spark, base))
 
