@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -78,3 +78,14 @@ def apply_batch(spark: SparkSession, path: str, batch_id: str, rows: DataFrame,
     total = total.withColumns({c: F.col(c) / 100 for c in fact.times})
     total = total.withColumns({c: F.hll_sketch_estimate(c) for c in fact.distinct})
     return total.withColumns({name: r2(ratio(F.col(top), F.col(bottom)) * factor) for name, (top, bottom, factor) in fact.ratios.items()})
+
+
+def with_most_frequent(fact: DataFrame, counted: DataFrame, keys: Sequence[str], value: str, count: str, name: str, most: int = 5) -> DataFrame:
+    """``fact`` with a list of the values that ``counted`` has most often for its keys, the smaller
+    first where they are equally frequent, and an empty one where it has none."""
+    order = Window.partitionBy(*keys).orderBy(F.col(count).desc(), F.col(value))
+    top = counted.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most).groupBy(*keys).agg(
+        F.array_sort(F.collect_list(F.struct("rank", F.col(value).alias("value"))))["value"].alias(name))
+    f, t = fact.alias("f"), top.alias("t")
+    return f.join(t, [F.col(f"f.{k}").eqNullSafe(F.col(f"t.{k}")) for k in keys], "left").select(
+        "f.*", F.coalesce(f"t.{name}", F.array().cast("array<string>")).alias(name))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from learnlens.functions.time import local_day, local_periods
 from learnlens.operators import cubes, editor, launch, play, workflow
-from learnlens.operators.period_facts import Fact, apply_batch, long_fact, with_totals
+from learnlens.operators.period_facts import Fact, apply_batch, long_fact, with_most_frequent, with_totals
 from learnlens.operators.tags import by_tag
 from learnlens.plans.usage import events
 from learnlens.runtime import new_folder, store
@@ -26,6 +26,7 @@ LAUNCHES = Fact(("app_id", "channel", "tag"), ("sessions",), ("total_ts",), {"de
                 {"avg_ts_session": ("total_ts", "sessions", 1.0)})
 ITEMS = Fact(("channel", "tag", "content_id", "item_id"), ("attempts", "correct", "wrong"), ("total_ts",), {"users": "uid"},
              {"avg_ts": ("total_ts", "attempts", 1.0), "correct_pct": ("correct", "attempts", 100.0)})
+WRONG_ANSWERS = Fact((*ITEMS.keys, "response"), ("wrong",))
 WORKFLOWS = Fact(("app_id", "channel", "type", "mode", "tag", "content_id", "did", "uid"), ("sessions", "interactions", "page_views"), ("total_ts",),
                  {"contents": "content", "devices": "device", "users": "user"}, USAGE_RATIOS | {"avg_page_views": ("page_views", "sessions", 1.0)})
 PORTAL = Fact(("channel", "author"), ("sessions", "anonymous_sessions", "editor_sessions", "page_views"), ("total_ts", "anonymous_ts"), {"users": "uid"},
@@ -67,12 +68,16 @@ def launch_usage_fact(spark: SparkSession, base: str, path: str | None = None, b
 
 
 def item_usage_fact(spark: SparkSession, base: str, path: str | None = None, batch_id: str = "first") -> DataFrame:
-    """Answers per tag, content and item."""
+    """Answers per tag, content and item, with the most frequent wrong ones."""
+    path = path or new_folder(spark, "fact")
     responses = play.item_responses(events(spark, base)).where("item_id is not null")
     rows = by_tag(responses, read_table(spark, base, "registered_tags")).select(
         local_day(F.col("ets")).alias("day"), "channel", "tag", "content_id", "item_id", "uid", F.lit(1).alias("attempts"),
-        F.col("pass").cast("int").alias("correct"), (~F.col("pass")).cast("int").alias("wrong"), F.coalesce("time_spent", F.lit(0.0)).alias("total_ts"))
-    return _add(spark, rows, ITEMS, path, batch_id)
+        F.col("pass").cast("int").alias("correct"), (~F.col("pass")).cast("int").alias("wrong"), F.coalesce("time_spent", F.lit(0.0)).alias("total_ts"), "response")
+    rows = store(rows, "answers-by-tag")
+    items = apply_batch(spark, path, batch_id, rows, ITEMS)
+    wrong = apply_batch(spark, f"{path}/wrong_answers", batch_id, rows.where("wrong = 1"), WRONG_ANSWERS)
+    return with_most_frequent(items, wrong, ["grain", "period", *ITEMS.keys], "response", "wrong", "top_wrong")
 
 
 def workflow_usage_fact(spark: SparkSession, base: str, path: str | None = None, batch_id: str = "first") -> DataFrame:
@@ -139,7 +144,7 @@ def usage_period_facts(spark: SparkSession, base: str, path: str | None = None,
     tags = read_table(spark, base, "registered_tags")
     portal = store(editor.portal_sessions(seen), "portal-sessions")
     launches = store(launch.launch_sessions(launch.launch_session_events(seen)), "launches")
-    workflows = store(workflow.workflow_sessions(seen).drop("pages"), "workflows")
+    workflows = store(workflow.workflow_sessions(seen).drop("pages", "envs"), "workflows")
     runs = store(editor.textbook_session_summary(edits), "textbook-runs")
     facts = [
         long_fact(launch.launch_usage(launches, tags, local_periods), "launch_usage", ["app_id", "channel", "tag"]),

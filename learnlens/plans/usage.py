@@ -85,7 +85,7 @@ def workflow_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def workflow_usage(spark: SparkSession, base: str) -> DataFrame:
-    sessions = store(workflow.workflow_sessions(events(spark, base)).drop("pages"), "workflows")
+    sessions = store(workflow.workflow_sessions(events(spark, base)).drop("pages", "envs"), "workflows")
     return workflow.workflow_usage(sessions, read_table(spark, base, "registered_tags"))
 
 

@@ -47,6 +47,13 @@ def test_pages_of_a_session(spark):
     assert [tuple(p) for p in row.pages] == [("home", 5.0, 2), ("list", 7.0, 1)] and row.page_views == 3
 
 
+def test_parts_of_the_app_in_a_session(spark):
+    events = frame(spark, [("START", 0, "app", None), ("IMPRESSION", 1, None, "home"), ("IMPRESSION", 4, None, "list"), ("INTERACT", 10, "touch", None),
+                           ("IMPRESSION", 11, None, "home"), ("IMPRESSION", 13, None, "play"), ("END", 20, "app", None)])
+    events = events.withColumn("env", F.expr("CASE WHEN ets_ms = 11000 THEN 'other' WHEN pageid = 'play' THEN NULL ELSE 'library' END"))
+    assert [tuple(e) for e in workflow_sessions(events).first().envs] == [("", 7.0, 1), ("library", 12.0, 2)]
+
+
 def test_usage_cube(spark):
     one = frame(spark, [("START", 0, "app", None), ("END", 10, "app", None)])
     two = frame(spark, [("START", 0, "app", None), ("IMPRESSION", 20, None, "p")], did="e", uid=" ", object_id=None)
