@@ -250,6 +250,15 @@ def precomputed_views(facts: DataFrame, as_of: str, windows: Sequence[str] = tup
         r2(exact_sum_2dp(F.col("total_ts"))).alias("total_ts"), F.sum("total_sessions").alias("total_sessions"))
 
 
+def used_contents(views: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Per window the contents played in it, with what the catalogue says about them. Contents
+    that it lacks are left out."""
+    about = catalogue.select(F.col("identifier").alias("content_id"), "name", "content_type", "mime_type", "subject", "language").dropDuplicates(["content_id"])
+    used = views.where((F.col("tag") == ALL) & (F.col("content_id") != ALL)).groupBy("window", "content_id").agg(
+        exact_sum_2dp(F.col("total_ts")).alias("total_ts"), F.sum("total_sessions").alias("total_sessions"))
+    return used.join(about, "content_id").select("window", "content_id", "name", "content_type", "mime_type", "subject", "language", "total_ts", "total_sessions")
+
+
 def write_views(views: DataFrame, path: str) -> None:
     """One folder, with one file, per window and content."""
     views.repartition("window", "content_id").write.mode("overwrite").partitionBy("window", "content_id").parquet(path)

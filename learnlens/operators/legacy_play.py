@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnlens.functions.time import r2, ratio
+from learnlens.operators.cubes import exact_sum_2dp
 from learnlens.operators.sessionize import active_gap_ms, sessionize
 from learnlens.sources.tables import unique_events
 
@@ -98,3 +99,14 @@ def legacy_play_sessions(events: DataFrame, content: DataFrame, bank: DataFrame,
         ((F.col("session_end") - F.col("session_start")) / 1000.0).alias("time_diff"), "interrupt_time", "interact_count",
         r2(ratio(F.col("interact_count"), F.col("time_spent") / 60.0)).alias("rate"), F.coalesce("attempts", F.lit(1)).alias("attempts"),
         "items", "levels", "domain_levels", F.coalesce("level_transitions", F.lit(0)).alias("level_transitions"), "stages")
+
+
+def usage_by_group(sessions: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Use of each content by groups that share a profile, and by single learners. A learner
+    without a profile counts as single."""
+    grouped = profiles.groupBy("uid").agg(F.bool_or("group_user").alias("group_user"))
+    s = sessions.join(grouped, "uid", "left").groupBy("content_id", F.coalesce("group_user", F.lit(False)).alias("group_user")).agg(
+        F.max("content_type").alias("content_type"), F.min("session_start").alias("first_play"), F.max("session_end").alias("last_play"),
+        F.count("*").alias("sessions"), exact_sum_2dp(F.col("time_spent")).alias("total_ts"), F.sum("interact_count").alias("interactions"))
+    return s.withColumns({"avg_ts_session": r2(ratio(F.col("total_ts"), F.col("sessions"))),
+                          "avg_interactions_min": r2(ratio(F.col("interactions"), F.col("total_ts") / 60.0))})

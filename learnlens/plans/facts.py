@@ -93,6 +93,11 @@ def precomputed_views(spark: SparkSession, base: str, out: str | None = None) ->
     return views
 
 
+def used_contents(spark: SparkSession, base: str) -> DataFrame:
+    """The contents played in each trailing window, with their names and kinds."""
+    return facts.used_contents(facts.precomputed_views(_facts(spark, base), AS_OF), read_table(spark, base, "content"))
+
+
 def backfill(spark: SparkSession, base: str, path: str | None = None, again: bool = False) -> DataFrame:
     rows = facts.backfill_days(usage.content_usage(spark, base), "2026-12-01", "2026-12-10", path or new_folder(spark, "backfill"), again)
     return rows.select("day", "app_id", "channel", "content_id", "tag", "total_ts", "total_sessions")

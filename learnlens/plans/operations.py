@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnlens.operators import calibration, concept_recommend, devices, filters, learner, logs, play
+from learnlens.operators import calibration, concept_recommend, devices, filters, learner, logs, object_states as states, play
 from learnlens.plans.usage import events
 from learnlens.runtime import new_folder, store
 from learnlens.sources.tables import read_table
@@ -51,6 +51,12 @@ def item_calibration(spark: SparkSession, base: str) -> DataFrame:
     return calibration.item_calibration(play.item_responses(events(spark, base)))
 
 
+def object_states(spark: SparkSession, base: str, path: str | None = None, batch_id: str = "first") -> DataFrame:
+    """Merge the folder's lifecycle events, as one batch, into the object states stored at ``path``."""
+    changes = states.object_changes(events(spark, base))
+    return apply_once(spark, path or new_folder(spark, "object-states"), batch_id, lambda known: states.merge_changes(known, changes))
+
+
 def status_durations(spark: SparkSession, base: str) -> DataFrame:
     return learner.status_durations(events(spark, base))
 

@@ -61,6 +61,11 @@ def play_session_summary_legacy(spark: SparkSession, base: str) -> DataFrame:
     return legacy_play.legacy_play_sessions(events, read_table(spark, base, "content"), read_table(spark, base, "assessment_items"))
 
 
+def content_usage_by_group(spark: SparkSession, base: str) -> DataFrame:
+    """How groups that share a profile use each content, beside single learners."""
+    return legacy_play.usage_by_group(play_session_summary_legacy(spark, base), learner_profile(spark, base))
+
+
 def device_location(spark: SparkSession, base: str) -> DataFrame:
     return ingest.device_location(_lines(spark, base))
 

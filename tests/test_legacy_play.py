@@ -3,7 +3,7 @@ import json
 from learnlens.operators.affinity import level_recommendations
 from learnlens.operators.funnels import recommendation_funnels
 from learnlens.operators.learner import first_live_effort
-from learnlens.operators.legacy_play import legacy_play_events, legacy_play_sessions
+from learnlens.operators.legacy_play import legacy_play_events, legacy_play_sessions, usage_by_group
 from learnlens.sources.landing import landing_events
 
 
@@ -65,3 +65,13 @@ def test_effort_counts_up_to_the_first_live_version(spark):
                                    "eid string, object_type string, object_id string, ets_ms long, edata struct<state: string>")
     sessions = spark.createDataFrame([("a", 10, 2.5), ("a", 90, 1.0), ("a", 200, 9.0), ("b", 1, 1.0)], "content_id string, start_ms long, time_spent double")
     assert [tuple(r) for r in first_live_effort(audits, sessions).collect()] == [("a", 100, 2, 3.5)]
+
+
+def test_use_by_groups_and_single_learners(spark):
+    rows = [("g", "c", 0, 60_000, 60.0, 6), ("u", "c", 0, 30_000, 30.0, 1), (None, "c", 9, 40_000, 10.5, 0), ("g", None, 0, 5_000, 5.0, 0)]
+    sessions = spark.createDataFrame([(*r, "Game") for r in rows], "uid string, content_id string, session_start long, session_end long, "
+                                     "time_spent double, interact_count long, content_type string")
+    profiles = spark.createDataFrame([("g", True), ("u", None), ("g", True)], "uid string, group_user boolean")
+    got = {(r.content_id, r.group_user): (r.sessions, r.total_ts, r.avg_ts_session, r.interactions, r.avg_interactions_min, r.last_play)
+           for r in usage_by_group(sessions, profiles).collect()}
+    assert got == {("c", True): (1, 60.0, 60.0, 6, 6.0, 60_000), ("c", False): (2, 40.5, 20.25, 1, 1.48, 40_000), (None, True): (1, 5.0, 5.0, 0, 0.0, 5_000)}

@@ -1,5 +1,6 @@
 import random
 
+from learnlens.operators.facts import used_contents
 from learnlens.operators.reports import exit_precursors
 
 
@@ -22,3 +23,13 @@ def test_exit_precursors_match_brute_force(spark):
                            key=lambda e: (e[3], e[0]))[-10:]
             want[q[0]] = (len(prior), sum(1 for e in prior if e[1] == "INTERACT"))
     assert got == want
+
+
+def test_contents_used_in_each_window(spark):
+    views = spark.createDataFrame([("W", "a", "all", 1, 1.1, 1), ("W", "a", "all", 2, 2.2, 2), ("W", "a", "t", 2, 2.2, 2), ("W", "all", "all", 2, 9.0, 9),
+                                   ("W", "unknown", "all", 2, 1.0, 1), ("V", "a", "all", 1, 1.1, 1)],
+                                  "window string, content_id string, tag string, period int, total_ts double, total_sessions long")
+    catalogue = spark.createDataFrame([("a", "Maps", "Game", None, None, ["Hindi"])],
+                                      "identifier string, name string, content_type string, mime_type string, subject string, language array<string>")
+    got = sorted((r.window, r.content_id, r["name"], r.total_ts, r.total_sessions) for r in used_contents(views, catalogue).collect())
+    assert got == [("V", "a", "Maps", 1.1, 1), ("W", "a", "Maps", 3.3, 3)]
