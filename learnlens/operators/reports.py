@@ -8,37 +8,29 @@ from pyspark.sql import functions as F
 
 from learnlens.functions.time import local_hour, r2
 from learnlens.operators.cubes import exact_sum_2dp
-from learnlens.operators.sessionize import NULL_KEY
+from learnlens.operators.sessionize import HOUR_MS
 from learnlens.operators.tags import ALL
 
-MINUTE_MS = 60_000
-
 
 def exit_precursors(events: DataFrame, n: int = 10, window_ms: int = 60_000) -> DataFrame:
     """Per app quit, the last ``n`` events of the same user and device within
-    ``window_ms`` before it.  Events are matched by (uid, did, time bucket)
-    so a busy device is spread over many buckets instead of one task."""
-    ev = events.where(F.col("ets_ms").isNotNull()).select(
-        "mid", "eid", "etype", "ets_ms", "uid", "did",
-        F.coalesce("uid", F.lit(NULL_KEY)).alias("_u"), F.coalesce("did", F.lit(NULL_KEY)).alias("_d"))
-    quits = ev.where((F.col("eid") == "END") & (F.lower(F.col("etype")) == "app"))
-    q = quits.select(F.col("mid").alias("quit_mid"), "uid", "did", F.col("ets_ms").alias("quit_ms"), "_u", "_d",
-                     F.floor(F.col("ets_ms") / window_ms).alias("_b"))
-    nb = (window_ms + window_ms - 1) // window_ms
-    e = ev.select(F.col("mid").alias("_emid"), F.col("eid").alias("_eid"), F.col("ets_ms").alias("_ets"), "_u", "_d",
-                  F.explode(F.sequence(F.floor(F.col("ets_ms") / window_ms),
-                                       F.floor(F.col("ets_ms") / window_ms) + nb)).alias("_b"))
-    j = q.join(e, ["_u", "_d", "_b"]).where((F.col("_ets") >= F.col("quit_ms") - window_ms)
-                                             & (F.col("_ets") < F.col("quit_ms")))
-    j = j.dropDuplicates(["quit_mid", "_emid"])
-    w = Window.partitionBy("quit_mid").orderBy(F.col("_ets").desc(), F.col("_emid").desc())
-    j = j.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= n)
-    c = j.groupBy("quit_mid").agg(F.count("*").alias("preceding"),
-                                  F.count_if(F.col("_eid") == "INTERACT").alias("interactions"))
-    return (q.join(c, "quit_mid", "left")
-            .select("quit_mid", "uid", "did", "quit_ms",
-                    F.coalesce("preceding", F.lit(0)).cast("int").alias("preceding"),
-                    F.coalesce("interactions", F.lit(0)).cast("int").alias("interactions")))
+    ``window_ms`` before it.  Each user and device is worked through by the hour, so
+    a busy one is spread over many tasks; events at the end of an hour also go to the next."""
+    hour = lambda ms: F.floor(ms / HOUR_MS)
+    ms = F.col("ets_ms")
+    ev = events.where(ms.isNotNull()).select(
+        "mid", "ets_ms", "uid", "did", (F.col("eid") == "INTERACT").alias("_interact"), ((F.col("eid") == "END") & (F.lower("etype") == "app")).alias("_quit"),
+        F.explode(F.sequence(hour(ms), hour(ms + window_ms))).alias("_b"))
+    by_time = Window.partitionBy("uid", "did", "_b").orderBy("ets_ms")
+    latest = F.collect_list(F.struct("ets_ms", "_interact")).over(Window.partitionBy("uid", "did", "_b").orderBy("ets_ms", "mid").rowsBetween(1 - n, 0))
+    ev = ev.withColumn("_latest", latest)
+    # Events at the very time of the quit do not count as before it.
+    before = F.max(F.struct("ets_ms", "mid", "_latest")).over(by_time.rangeBetween(Window.unboundedPreceding, -1))["_latest"]
+    ev = ev.withColumn("_before", before).where(F.col("_quit") & (F.col("_b") == hour(ms)))
+    near = F.when(F.col("mid").isNotNull(), F.filter("_before", lambda e: e["ets_ms"] >= ms - window_ms))
+    count = lambda rows: F.coalesce(F.size(rows), F.lit(0)).cast("int")
+    return ev.select(F.col("mid").alias("quit_mid"), "uid", "did", ms.alias("quit_ms"), count(near).alias("preceding"),
+                     count(F.filter(near, lambda e: e["_interact"])).alias("interactions"))
 
 
 def feature_adoption_by_hour(events: DataFrame) -> DataFrame:

@@ -23,6 +23,8 @@ def test_exit_precursors_match_brute_force(spark):
                            key=lambda e: (e[3], e[0]))[-10:]
             want[q[0]] = (len(prior), sum(1 for e in prior if e[1] == "INTERACT"))
     assert got == want
+    # Pairs of quits and events are never joined, and no table is sent to all tasks.
+    assert "Join" not in exit_precursors(df)._jdf.queryExecution().executedPlan().toString()
 
 
 def test_contents_used_in_each_window(spark):
