@@ -58,3 +58,10 @@ def test_play_rules_on_small_rows(spark):
     second = s["c2710001"]
     assert second.time_spent == 2.0 and second.session_end == 712_001
     assert s["c2713001"].time_spent == 0.0
+
+
+def test_play_events_leave_their_payload_behind(spark):
+    events = spark.createDataFrame([("m", "ASSESS", None, 1, "c", "u", "s", "1", "o", "Content", "i")],
+                                   "mid string, eid string, etype string, ets_ms long, channel string, uid string, sid string, ver string, object_id string, object_type string, item string")
+    found = play_session_events(events.withColumn("edata", F.struct(F.struct(F.col("item").alias("id")).alias("item"))))
+    assert "edata" not in found.columns and found.first().item_id == "i"
