@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from learnlens import runtime
 from learnlens.operators.editor import author_usage, portal_sessions
 from learnlens.operators.workflow import workflow_sessions, workflow_usage
 
@@ -76,3 +77,11 @@ def test_time_in_the_content_editor(spark):
     assert (got["u"].sessions, got["u"].total_ts, got["u"].editor_ts, got["u"].editor_visits, got["u"].editor_session_pct) == (1, 115.0, 25.0, 1, 100.0)
     assert got["u"].editor_ts_pct == pytest.approx(21.74)
     assert (got["all"].sessions, got["all"].total_ts, got["all"].editor_session_pct) == (2, 215.0, 50.0)
+
+
+def test_many_events_go_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "TASK_ROWS", 2)
+    events = frame(spark, [("INTERACT", 10 * i, "touch", None) for i in range(40)])
+    got = workflow_sessions(events)
+    assert got.rdd.getNumPartitions() == 20 > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert [(r.events, r.time_spent) for r in got.collect()] == [(40, 390.0)]
