@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from learnlens.operators.cubes import cube_with_counts
 from learnlens import runtime
 from learnlens.operators.editor import author_usage, portal_sessions
 from learnlens.operators.workflow import workflow_sessions, workflow_usage
@@ -85,3 +86,12 @@ def test_many_events_go_to_more_tasks(spark, monkeypatch):
     got = workflow_sessions(events)
     assert got.rdd.getNumPartitions() == 20 > int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert [(r.events, r.time_spent) for r in got.collect()] == [(40, 390.0)]
+
+
+def test_blank_cells_lead_only_to_cells_that_roll_them_up(spark):
+    cells = spark.createDataFrame([(1, c, d, u, 1) for c in ("", "a", "b") for d in ("", "x", "y") for u in ("", "p", "q")], "day int, c string, d string, u string, n int")
+    dims = ["c", "d", "u"]
+    whole, filled = (cube_with_counts(cells, ["day"], dims, ["n"], blanks=False, filled=f) for f in ((), ("c", "d")))
+    kept = lambda cube: sorted(map(tuple, cube.where("c != '' and d != ''").collect()))
+    assert kept(filled) == kept(whole)
+    assert filled.where("(c = '' and (_g_d = 1 or _g_u = 1)) or (d = '' and _g_u = 1)").count() == 0
