@@ -65,3 +65,23 @@ def test_play_events_leave_their_payload_behind(spark):
                                    "mid string, eid string, etype string, ets_ms long, channel string, uid string, sid string, ver string, object_id string, object_type string, item string")
     found = play_session_events(events.withColumn("edata", F.struct(F.struct(F.col("item").alias("id")).alias("item"))))
     assert "edata" not in found.columns and found.first().item_id == "i"
+
+
+def test_whole_and_split_keys_have_the_same_sessions(spark, sf001):
+    ev = events(spark, sf001).where((F.col("object_type") == "Content") & F.col("ets_ms").isNotNull())
+    found = lambda whole: _rows(sessionize(ev, ["channel", "uid", "sid", "ver"], play_boundary, ("eid", "etype", "object_id"), whole=whole)
+                                .select("mid", "session_id", F.col("_gap_ms").cast("string"), "_new", "session_start_ms", "session_start_mid"))
+    split = found(0)
+    assert split and found(10) == split and found(10 ** 6) == split
+
+
+def test_play_events_are_moved_once(spark):
+    # Made-up events for this test: two sessions of one learner.
+    rows = [(f"m{i}", "START" if i % 3 == 0 else "INTERACT", "content", i * 1000, "c", "u", "s", "1", "o", "Content", "d", "a", ["t"]) for i in range(6)]
+    ev = spark.createDataFrame(rows, "mid string, eid string, etype string, ets_ms long, channel string, uid string, sid string, ver string, object_id string, "
+                                     "object_type string, did string, app_id string, tags array<string>") \
+        .withColumns({"cdata": F.lit(None).cast("array<struct<id:string,type:string>>"), "edata": F.struct(F.struct(F.lit("i").alias("id")).alias("item"))})
+    sessions = play_sessions(play_session_events(ev))
+    assert sorted((r.session_start, r.time_spent) for r in sessions.collect()) == [(0, 2.0), (3000, 2.0)]
+    plan = sessions._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("== Initial Plan ==")[0].count("Exchange hashpartitioning") == 1
